@@ -8,18 +8,28 @@ from pyspark.sql import functions as F
 from forumlens.functions.text import year_of
 from forumlens.operators.joins import lookup_join
 
-# Validation rules of the question load: reason -> condition that breaks it.
-QUESTION_RULES: dict[str, Column] = {
-    "null_creation_date": F.col("creation_date").isNull(),
-    "negative_answer_count": F.col("answer_count") < 0,
-    "negative_comment_count": F.col("comment_count") < 0,
-    "negative_view_count": F.col("view_count") < 0,
-}
+# Validation rules of the question load, as reasons in rule order.
+QUESTION_REASONS = [
+    "null_creation_date",
+    "negative_answer_count",
+    "negative_comment_count",
+    "negative_view_count",
+]
+
+
+def question_rules() -> dict[str, Column]:
+    """Reason -> condition that breaks it (a NULL counter breaks no rule)."""
+    return {
+        "null_creation_date": F.col("creation_date").isNull(),
+        "negative_answer_count": F.col("answer_count") < 0,
+        "negative_comment_count": F.col("comment_count") < 0,
+        "negative_view_count": F.col("view_count") < 0,
+    }
 
 
 def question_is_valid() -> Column:
     cond = F.lit(True)
-    for broken in QUESTION_RULES.values():
+    for broken in question_rules().values():
         cond = cond & ~F.coalesce(broken, F.lit(False))
     return cond
 
@@ -27,7 +37,7 @@ def question_is_valid() -> Column:
 def question_quarantine(questions: DataFrame) -> DataFrame:
     """One row per distinct (id, reason) for every rule a question row breaks."""
     reasons = F.filter(
-        F.array(*[F.when(broken, F.lit(reason)) for reason, broken in QUESTION_RULES.items()]),
+        F.array(*[F.when(broken, F.lit(reason)) for reason, broken in question_rules().items()]),
         lambda r: r.isNotNull(),
     )
     return (

@@ -9,9 +9,11 @@ the smallest node of its component.
 
 Each round's minimum-neighbour table holds one row per node and is joined back to the
 edges with the skew-safe lookup join, so a hub tag with many neighbours is split
-rather than sent to one task.  The loop checks convergence with one count per round
-and checkpoints the edge table every few rounds to cut the growing lineage (reliable
-checkpoints in the session's checkpoint folder, never local ones).
+rather than sent to one task.  The edge table is checkpointed after every round
+(a reliable checkpoint in the session's checkpoint folder, never a local one): the
+lookup join reads its input in several branches, so an uncut lineage would grow
+several-fold per round.  Convergence is checked on the checkpointed tables: the edge
+set is unchanged when its size is and no new edge appears.
 """
 
 from __future__ import annotations
@@ -23,7 +25,6 @@ from forumlens.operators.joins import lookup_join
 from forumlens.session import ensure_checkpoint_dir
 
 MAX_ROUNDS = 64
-CHECKPOINT_EVERY = 4
 
 
 def _both_directions(edges: DataFrame) -> DataFrame:
@@ -64,15 +65,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
         .distinct()
         .checkpoint()
     )
-    for round_no in range(1, MAX_ROUNDS + 1):
-        nxt = _small_star(_large_star(current))
-        if round_no % CHECKPOINT_EVERY == 0:
-            nxt = nxt.checkpoint()
-        else:
-            nxt = nxt.cache()
-        changed = nxt.exceptAll(current).limit(1).count() + current.exceptAll(nxt).limit(1).count()
-        current = nxt
-        if changed == 0:
+    size = current.count()
+    for _ in range(MAX_ROUNDS):
+        nxt = _small_star(_large_star(current)).checkpoint()
+        nxt_size = nxt.count()
+        unchanged = nxt_size == size and nxt.join(current, ["u", "v"], "left_anti").isEmpty()
+        current, size = nxt, nxt_size
+        if unchanged:
             break
     else:
         raise RuntimeError(f"components did not converge in {MAX_ROUNDS} rounds")

@@ -8,6 +8,8 @@ questions, so it does not mix populations).  Each latest-year question's outcome
 divided by the completion share of its own age at the export horizon (the latest
 posting time in the data), chain-ladder style, and the adjusted rate is the mean.
 Buckets without reference snapshots leave outcomes unadjusted; their count is reported.
+Counters can go down after a snapshot (an answer removed), so a completion share can
+exceed 1 and the adjustment can lower a rate; it is not capped.
 
 Age buckets are powers of two of days (0, 1, 2-3, 4-7, ... days), so there are a few
 dozen at most and the completion table is broadcast with a proven bound.

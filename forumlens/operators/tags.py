@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from forumlens.functions.rounding import ratio, round_ratio
 from forumlens.functions.text import tag_tokens
-from forumlens.operators.periods import latest_year
+from forumlens.operators.periods import attach_one_row, latest_year
 
 SINGLE = "single"
 COMBO = "combo"
@@ -111,6 +111,48 @@ def tag_pair_stats(
     return _with_rates(counts.where(F.col("questions") >= min_questions), COMBO, False)
 
 
+def tag_pair_lift(
+    questions: DataFrame, min_pair: int = 50, max_year: int | None = None
+) -> DataFrame:
+    """How much more often two tags are used together than their own volumes predict.
+
+    ``lift = pair_questions * tagged_questions / (t1_questions * t2_questions)``, where
+    the counts are of distinct latest-year tagged questions carrying the pair, the whole
+    population, and each tag (a question counts once per tag here, however often it
+    repeats the token).  A lift near 1 means two popular tags that merely co-occur; a
+    large lift means tags that belong together.  The single-tag counts are one row per
+    tag, joined to the pairs by the two tokens.
+    """
+    tagged = tagged_questions(questions, max_year)
+    distinct_tokens = tagged.select("id", F.array_distinct("tokens").alias("tokens"))
+    population = distinct_tokens.agg(F.count(F.lit(1)).alias("_population"))
+    per_tag = distinct_tokens.select(F.explode("tokens").alias("tag")).groupBy("tag").agg(
+        F.count(F.lit(1)).alias("tag_questions")
+    )
+    firsts = distinct_tokens.select("id", F.explode("tokens").alias("t1"), "tokens")
+    pairs = (
+        firsts.select("t1", F.explode("tokens").alias("t2"))
+        .where(F.col("t1") < F.col("t2"))
+        .groupBy("t1", "t2")
+        .agg(F.count(F.lit(1)).alias("questions"))
+        .where(F.col("questions") >= min_pair)
+    )
+    left = per_tag.select(F.col("tag").alias("t1"), F.col("tag_questions").alias("t1_questions"))
+    right = per_tag.select(F.col("tag").alias("t2"), F.col("tag_questions").alias("t2_questions"))
+    joined = attach_one_row(pairs.join(left, "t1").join(right, "t2"), population)
+    lift = (F.col("questions") * F.col("_population")).cast("double") / (
+        F.col("t1_questions").cast("double") * F.col("t2_questions").cast("double")
+    )
+    return joined.select(
+        F.concat(F.col("t1"), F.lit(PAIR_JOIN), F.col("t2")).alias("label"),
+        "questions",
+        "t1_questions",
+        "t2_questions",
+        F.col("_population").alias("tagged_questions"),
+        lift.alias("lift"),
+    ).orderBy(F.col("lift").desc(), F.col("label").asc())
+
+
 def report_order() -> list[Column]:
     return [
         F.col("approved_rate").desc_nulls_last(),

@@ -77,3 +77,8 @@ def run_approx_distinct_askers_per_tag(spark: SparkSession, tables_dir: str) ->
     t = Tables(spark, tables_dir)
     q = t.questions.select("id", "creation_date", "tags", "owner_user_id")
     return approx.approx_distinct_askers_per_tag(q, 200, t.max_year)
+
+
+def run_tag_pair_lift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return tags.tag_pair_lift(_tag_questions(t), 50, t.max_year)

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from forumlens.functions import text
 from forumlens.operators.joins import lookup_join
-from forumlens.operators.periods import latest_year, trailing_years
+from forumlens.operators.periods import trailing_years
 
 COUNTERS = [
     "answer_count",
@@ -61,11 +61,10 @@ def question_properties(
 
     Columns: ``id, yr, creation_date, owner_user_id``, the raw counters, and the text
     properties ``title_len, title_words, title_has_qmark, body_len, has_code,
-    has_img_or_link, num_tags``.
+    has_img_or_link, num_tags``.  All are fixed-width, so deduplicating on the id is a
+    hash aggregate, and its output is partitioned by id for a merge with the feed.
     """
-    rows = trailing_years(questions, years, max_year) if years != 1 else latest_year(
-        questions, max_year
-    )
+    rows = trailing_years(questions, years, max_year)
     title = F.col("title")
     body = F.col("body")
     return rows.select(
@@ -81,7 +80,7 @@ def question_properties(
         text.has_code(body).alias("has_code"),
         text.has_img_or_link(body).alias("has_img_or_link"),
         text.num_tags(F.col("tags")).alias("num_tags"),
-    ).distinct()
+    ).dropDuplicates(["id"])
 
 
 def owners(users: DataFrame) -> DataFrame:

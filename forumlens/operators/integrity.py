@@ -49,7 +49,7 @@ def question_quarantine(questions: DataFrame) -> DataFrame:
 
 def clean_questions(questions: DataFrame) -> DataFrame:
     """Valid rows, one per id, all columns unchanged (copies are verbatim, so any one)."""
-    return questions.where(question_is_valid()).distinct()
+    return questions.where(question_is_valid()).dropDuplicates(["id"])
 
 
 def owner_integrity_by_year(questions: DataFrame, users: DataFrame) -> DataFrame:

@@ -73,9 +73,18 @@ def merge_counters(questions: DataFrame, latest: DataFrame) -> DataFrame:
     return joined.select(*out)
 
 
+def distinct_by_id(questions: DataFrame) -> DataFrame:
+    """One row per question id (rows sharing an id are verbatim copies).
+
+    Deduplicating on the id alone leaves the rows hash-partitioned (and sorted) by id,
+    so the merge join on the id that follows needs no second shuffle of the wide rows.
+    """
+    return questions.dropDuplicates(["id"])
+
+
 def apply_question_updates(questions: DataFrame, updates: DataFrame) -> DataFrame:
     """Distinct questions with the latest valid feed counters merged in."""
-    return merge_counters(questions.distinct(), latest_updates(updates))
+    return merge_counters(distinct_by_id(questions), latest_updates(updates))
 
 
 def current_metrics(updates: DataFrame) -> DataFrame:
@@ -131,19 +140,28 @@ def feed_lateness_by_day(updates: DataFrame) -> DataFrame:
 
 
 def metric_drift_by_year(questions: DataFrame, updates: DataFrame) -> DataFrame:
-    """Per posting year: questions whose counters change once the feed is applied."""
-    before = questions.select("id", "creation_date", *COUNTERS).distinct()
-    after = merge_counters(before, latest_updates(updates)).select(
-        "id", *[F.col(c).alias(f"after_{c}") for c in COUNTERS]
+    """Per posting year: questions whose counters change once the feed is applied.
+
+    One join of the distinct questions to their latest snapshot gives both the before
+    and the after value of every counter.
+    """
+    before = distinct_by_id(questions.select("id", "creation_date", *COUNTERS))
+    snap = latest_updates(updates).select(
+        F.col("question_id").alias("_uid"), *[F.col(c).alias(f"_u_{c}") for c in COUNTERS]
     )
-    both = before.join(after, "id")
+    both = before.join(snap, before["id"] == snap["_uid"], "left")
+    matched = F.col("_uid").isNotNull()
+
+    def after(c: str):
+        return F.when(matched, F.col(f"_u_{c}")).otherwise(F.col(c))
+
     changed = None
     for c in COUNTERS:
-        differs = ~F.col(c).eqNullSafe(F.col(f"after_{c}"))
+        differs = ~F.col(c).eqNullSafe(after(c))
         changed = differs if changed is None else changed | differs
     acc_before = F.col("accepted_answer_id").isNotNull()
-    acc_after = F.col("after_accepted_answer_id").isNotNull()
-    delta = F.col("after_answer_count") - F.col("answer_count")
+    acc_after = after("accepted_answer_id").isNotNull()
+    delta = after("answer_count") - F.col("answer_count")
     return (
         both.groupBy(F.year("creation_date").cast("long").alias("yr"))
         .agg(

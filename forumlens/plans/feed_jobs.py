@@ -52,7 +52,9 @@ def run_tag_report_current(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The tag report on current counters: the feed is applied before aggregating."""
     t = Tables(spark, tables_dir)
     narrow = t.questions.select(*TAG_COLUMNS)
-    current = updates.merge_counters(narrow.distinct(), updates.latest_updates(t.updates))
+    current = updates.merge_counters(
+        updates.distinct_by_id(narrow), updates.latest_updates(t.updates)
+    )
     report = tags.tag_report(current, 200, 50, t.max_year)
     return publish_report(t, "tag_report_current", report, schemas.TAG_REPORT, tags.report_order())
 

@@ -29,10 +29,8 @@ def work_dir(spark: SparkSession) -> str:
             f"{_CONF} is not set; point it at a folder shared by all executors "
             "(for example an object-store or HDFS path)"
         )
-    path = tempfile.mkdtemp(prefix="forumlens-")
-    spark.conf.set(_CONF, path)
-    spark.sparkContext.setCheckpointDir(path)
-    return path
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="forumlens-"))
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:

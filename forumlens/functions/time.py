@@ -20,7 +20,3 @@ def as_instant(ts: Column) -> Column:
     """
     return F.timestamp_micros(epoch_micros(ts))
 
-
-def seconds_between(start: Column, end: Column) -> Column:
-    """Whole seconds from ``start`` to ``end``, rounded down."""
-    return F.floor((epoch_micros(end) - epoch_micros(start)) / F.lit(1_000_000)).cast("long")

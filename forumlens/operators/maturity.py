@@ -7,7 +7,7 @@ been reached in feed snapshots taken at that age (a ratio estimator over the sam
 questions, so it does not mix populations).  Each latest-year question's outcome is
 divided by the completion share of its own age at the export horizon (the latest
 posting time in the data), chain-ladder style, and the adjusted rate is the mean.
-Buckets without reference snapshots leave outcomes unadjusted; their count is reported.
+Buckets without snapshots of older questions leave outcomes unadjusted; their count is reported.
 Counters can go down after a snapshot (an answer removed), so a completion share can
 exceed 1 and the adjustment can lower a rate; it is not capped.
 
@@ -34,7 +34,7 @@ def age_bucket(age_days):
 
 def completion_by_age(questions: DataFrame, updates: DataFrame, max_year: int) -> DataFrame:
     """Per age bucket: share of the export outcome reached at that age (older questions)."""
-    reference = (
+    older = (
         questions.where(year_of(F.col("creation_date")) < max_year)
         .select(
             F.col("id").alias("qid"),
@@ -49,7 +49,7 @@ def completion_by_age(questions: DataFrame, updates: DataFrame, max_year: int) -
         (F.coalesce(F.col("answer_count"), F.lit(0)) > 0).cast("long").alias("answered_then"),
         F.col("accepted_answer_id").isNotNull().cast("long").alias("accepted_then"),
     )
-    joined = lookup_join(snaps, reference, "question_id", "qid").where(F.col("posted").isNotNull())
+    joined = lookup_join(snaps, older, "question_id", "qid").where(F.col("posted").isNotNull())
     aged = joined.withColumn(
         "bucket", age_bucket(F.datediff(F.to_date("observed_at"), F.to_date("posted")))
     )

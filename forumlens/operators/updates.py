@@ -15,10 +15,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forumlens.functions.time import seconds_between
+from forumlens.functions.time import epoch_micros
 from forumlens.operators.features import COUNTERS
 
 NON_NEGATIVE = ["answer_count", "comment_count", "view_count", "favorite_count"]
+# A feed row is late when it arrives more than a day after its observation.
+LATE_AFTER_MICROS = 86_400 * 1_000_000
 SNAPSHOT = ["observed_at", "ingested_at", *COUNTERS]
 
 
@@ -111,20 +113,21 @@ def feed_lateness_by_day(updates: DataFrame) -> DataFrame:
     """
     key = ["question_id", "observed_at", "ingested_at"]
     copies = updates.groupBy(*key).agg(F.count(F.lit(1)).alias("copies"))
+    lateness = epoch_micros(F.col("ingested_at")) - epoch_micros(F.col("observed_at"))
     per_row = copies.select(
         F.to_date("ingested_at").alias("day"),
         "copies",
         F.col("observed_at").isNull().alias("null_observed"),
-        seconds_between(F.col("observed_at"), F.col("ingested_at")).alias("lateness_seconds"),
+        lateness.alias("lateness_micros"),
     )
     return (
         per_row.groupBy("day")
         .agg(
             F.sum("copies").alias("rows"),
             F.count(F.lit(1)).alias("distinct_rows"),
-            F.count_if(F.col("lateness_seconds") > 86_400).alias("late_rows"),
+            F.count_if(F.col("lateness_micros") > LATE_AFTER_MICROS).alias("late_rows"),
             F.count_if("null_observed").alias("null_observed"),
-            F.max("lateness_seconds").alias("max_lateness_seconds"),
+            F.max("lateness_micros").alias("_max_lateness"),
         )
         .select(
             "day",
@@ -133,7 +136,9 @@ def feed_lateness_by_day(updates: DataFrame) -> DataFrame:
             (F.col("rows") - F.col("distinct_rows")).alias("redelivered"),
             "late_rows",
             "null_observed",
-            "max_lateness_seconds",
+            F.floor(F.col("_max_lateness") / F.lit(1_000_000)).cast("long").alias(
+                "max_lateness_seconds"
+            ),
         )
         .orderBy("day")
     )

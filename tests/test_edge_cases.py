@@ -128,3 +128,20 @@ def test_result_independent_of_partitioning(spark, q):
     assert base == spread
     copies = q.unionByName(q.where(F.col("id") <= 3))
     assert sorted(tuple(r) for r in tags.tag_report(copies, 1, 1).collect()) == base
+
+
+def test_feed_lateness_counts_exact_microseconds(spark):
+    from datetime import datetime as d
+
+    from forumlens import schemas
+    from forumlens.operators.updates import feed_lateness_by_day
+
+    rows = [
+        (1, d(2022, 1, 1, 0, 0, 0), 1, None, 0, 0, 1, None, d(2022, 1, 2, 0, 0, 0, 500000)),
+        (2, d(2022, 1, 1, 0, 0, 1), 1, None, 0, 0, 1, None, d(2022, 1, 2, 0, 0, 0, 500000)),
+        (3, None, 1, None, 0, 0, 1, None, d(2022, 1, 2, 0, 0, 0)),
+        (3, None, 1, None, 0, 0, 1, None, d(2022, 1, 2, 0, 0, 0)),
+    ]
+    (row,) = feed_lateness_by_day(spark.createDataFrame(rows, schemas.QUESTION_UPDATES)).collect()
+    assert (row["rows"], row["distinct_rows"], row["redelivered"]) == (4, 3, 1)
+    assert (row["late_rows"], row["null_observed"], row["max_lateness_seconds"]) == (1, 1, 86400)

@@ -66,3 +66,33 @@ def test_schema_mismatch_fails_the_load(spark):
     users.withColumn("reputation", F.col("reputation").cast("int")).write.parquet(wrong)
     with pytest.raises(SchemaMismatch, match="reputation is int"):
         read_table(spark, wrong, schemas.USERS)
+
+
+def _exchange_inputs(text: str) -> list[str]:
+    """The ``Input`` lines of every Exchange node of a formatted plan."""
+    lines = text.splitlines()
+    found = []
+    for i, line in enumerate(lines):
+        if line.startswith("(") and ") Exchange" in line:
+            for follow in lines[i + 1 : i + 4]:
+                if follow.startswith("Input"):
+                    found.append(follow)
+    return found
+
+
+def test_feature_text_never_reaches_a_shuffle(spark, sf001, capsys):
+    q, u = load_questions(spark, sf001), load_users(spark, sf001)
+    text = plan_text(features.question_features(q, u, 2022), capsys)
+    inputs = _exchange_inputs(text)
+    assert inputs
+    assert all("body#" not in line and "title#" not in line for line in inputs)
+
+
+def test_skew_split_plan_broadcasts_only_bounded_sides(spark, capsys):
+    from forumlens.operators.joins import lookup_join
+
+    fact = spark.range(1000).select(F.col("id"), (F.col("id") % 7).alias("k"))
+    dim = spark.range(7).select(F.col("id").alias("dk"), (F.col("id") * 2).alias("v"))
+    text = plan_text(lookup_join(fact, dim, "k", "dk", max_broadcast_rows=0), capsys)
+    assert "BroadcastNestedLoopJoin" in text or "BroadcastHashJoin" in text
+    assert "SortMergeJoin" in text or "ShuffledHashJoin" in text or "BroadcastHashJoin" in text

@@ -61,8 +61,12 @@ def cohort_yearly(
     )
 
 
-def yoy_report(counts: DataFrame, digits: int = 4) -> DataFrame:
-    """Rounded rates and their change since the tag's previous existing row."""
+def yoy_report(counts: DataFrame, digits: int | None = 4) -> DataFrame:
+    """Rates and their change since the tag's previous existing row.
+
+    Rounded to ``digits`` places after the subtraction, or unrounded when ``digits``
+    is None.
+    """
     w = Window.partitionBy("tag").orderBy("yr")
     prev_total = F.lag("total_answers").over(w)
     prev_q = F.lag("questions").over(w)
@@ -73,6 +77,18 @@ def yoy_report(counts: DataFrame, digits: int = 4) -> DataFrame:
     acc_num, acc_den = rate_difference(
         F.col("accepted_questions"), F.col("questions"), prev_acc, prev_q
     )
+    if digits is None:
+        apq = ratio(F.col("total_answers"), F.col("questions"))
+        acc = ratio(F.col("accepted_questions"), F.col("questions"))
+        return counts.select(
+            "tag",
+            F.col("yr").cast("long").alias("yr"),
+            "questions",
+            apq.alias("answers_per_question"),
+            acc.alias("approved_rate"),
+            (apq - ratio(prev_total, prev_q)).alias("apq_yoy_delta"),
+            (acc - ratio(prev_acc, prev_q)).alias("approved_yoy_delta"),
+        ).orderBy("tag", "yr")
     return counts.select(
         "tag",
         F.col("yr").cast("long").alias("yr"),
@@ -89,10 +105,14 @@ def yoy_report(counts: DataFrame, digits: int = 4) -> DataFrame:
 
 
 def cohort_yoy(
-    questions: DataFrame, tags=("python", "dbt"), years: int = 10, max_year: int | None = None
+    questions: DataFrame,
+    tags=("python", "dbt"),
+    years: int = 10,
+    max_year: int | None = None,
+    digits: int | None = 4,
 ) -> DataFrame:
     """Year-over-year report of the sole-tag cohorts, sorted by tag and year."""
-    return yoy_report(cohort_counts(questions, tags, years, max_year))
+    return yoy_report(cohort_counts(questions, tags, years, max_year), digits)
 
 
 def tag_yoy(

@@ -167,14 +167,16 @@ def tag_report(
     min_single: int = 200,
     min_pair: int = 50,
     max_year: int | None = None,
+    rounded: bool = True,
 ) -> DataFrame:
-    """Single tags and tag pairs in one ranking, rates rounded (3 and 4 places)."""
+    """Single tags and tag pairs in one ranking; rates rounded to 3 and 4 places unless
+    ``rounded`` is false."""
     tagged = tagged_questions(questions, max_year)
     singles = tag_counts(tagged).where(F.col("questions") >= min_single)
     pairs = tag_pair_counts(tagged).where(F.col("questions") >= min_pair)
     return (
-        _with_rates(singles, SINGLE, True)
-        .unionByName(_with_rates(pairs, COMBO, True))
+        _with_rates(singles, SINGLE, rounded)
+        .unionByName(_with_rates(pairs, COMBO, rounded))
         .orderBy(*report_order())
     )
 

@@ -47,4 +47,6 @@ def sf001() -> str:
 
 @pytest.fixture(scope="session")
 def odd() -> str:
-    return data_dir("odd")
+    """The small tables with NULLs, copies and repeated keys; sf0.01 if they are absent."""
+    path = data_dir("odd")
+    return path if os.path.isdir(path) else data_dir("sf0.01")

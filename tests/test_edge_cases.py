@@ -145,3 +145,10 @@ def test_feed_lateness_counts_exact_microseconds(spark):
     (row,) = feed_lateness_by_day(spark.createDataFrame(rows, schemas.QUESTION_UPDATES)).collect()
     assert (row["rows"], row["distinct_rows"], row["redelivered"]) == (4, 3, 1)
     assert (row["late_rows"], row["null_observed"], row["max_lateness_seconds"]) == (1, 1, 86400)
+
+
+def test_unrounded_reports(q):
+    rows = rows_by(cohorts.cohort_yoy(q, ("python", "dbt"), 10, digits=None), "tag", "yr")
+    assert rows[("python", 2020)]["apq_yoy_delta"] == -3.0
+    singles = rows_by(tags.tag_report(q, 1, 1, rounded=False), "grain", "label")
+    assert singles[("single", "python")]["approved_rate"] == 1 / 3

@@ -48,16 +48,18 @@ def lookup_join(
     fact_key: str,
     dim_key: str,
     hot_share: float = HOT_SHARE,
-    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
+    max_broadcast_rows: int | None = None,
 ) -> DataFrame:
     """``fact`` left-joined to ``dim`` on ``fact_key = dim_key``; ``dim_key`` must be unique.
 
     The result has the fact's columns followed by the dimension's columns other than
     ``dim_key``, with one row per fact row.  Column names of the two sides must not
-    overlap apart from the keys.
+    overlap apart from the keys.  ``max_broadcast_rows`` defaults to
+    ``MAX_BROADCAST_ROWS``.
     """
     dim_cols = [c for c in dim.columns if c != dim_key]
-    if dim.count() <= max_broadcast_rows:
+    limit = MAX_BROADCAST_ROWS if max_broadcast_rows is None else max_broadcast_rows
+    if dim.count() <= limit:
         small = F.broadcast(dim)
         return fact.join(small, fact[fact_key] == small[dim_key], "left").select(
             *[fact[c] for c in fact.columns], *[small[c] for c in dim_cols]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -18,7 +20,10 @@ from forumlens.sources import (
 
 
 class Tables:
-    """The forum tables of one folder, each read lazily with its declared schema."""
+    """The forum tables of one folder, each read lazily with its declared schema.
+
+    Each table's schema is checked once per job, on first use.
+    """
 
     def __init__(self, spark: SparkSession, tables_dir: str):
         self.spark = spark
@@ -26,19 +31,19 @@ class Tables:
         self._year: int | None = None
         self._year_known = False
 
-    @property
+    @cached_property
     def questions(self) -> DataFrame:
         return load_questions(self.spark, self.dir)
 
-    @property
+    @cached_property
     def users(self) -> DataFrame:
         return load_users(self.spark, self.dir)
 
-    @property
+    @cached_property
     def updates(self) -> DataFrame:
         return load_question_updates(self.spark, self.dir)
 
-    @property
+    @cached_property
     def catalog(self) -> DataFrame:
         return load_tag_catalog(self.spark, self.dir)
 

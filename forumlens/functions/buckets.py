@@ -55,8 +55,8 @@ COMMENT_OTHER = "3: 6+"
 TAG_COUNT_CAP = 5
 
 
-def has_code_bucket(features_has_code: Column) -> Column:
-    return features_has_code.cast("string")
+def has_code_bucket(has_code: Column) -> Column:
+    return has_code.cast("string")
 
 
 def num_tags_bucket(num_tags: Column) -> Column:

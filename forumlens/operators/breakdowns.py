@@ -39,7 +39,8 @@ def breakdown_counts(features: DataFrame, dimensions: list[str] | None = None) -
     return _outcome_counts(rows.groupBy("dimension", "bucket"))
 
 
-def _rates(counts: DataFrame, keys: list[str], digits: int | None) -> DataFrame:
+def bucket_rates(counts: DataFrame, keys: list[str], digits: int | None) -> DataFrame:
+    """Answer and acceptance rates from outcome counts; rounded unless ``digits`` is None."""
     if digits is None:
         answer = ratio(F.col("answered"), F.col("answer_known"))
         accepted = ratio(F.col("accepted"), F.col("accepted_known"))
@@ -56,7 +57,7 @@ def feature_breakdowns(
 ) -> DataFrame:
     """``dimension, bucket, n, answer_rate, accepted_rate`` sorted by dimension, bucket."""
     counts = breakdown_counts(features, dimensions)
-    return _rates(counts, ["dimension", "bucket"], digits).orderBy("dimension", "bucket")
+    return bucket_rates(counts, ["dimension", "bucket"], digits).orderBy("dimension", "bucket")
 
 
 def breakdown(features: DataFrame, dimension: str, digits: int | None = 3) -> DataFrame:
@@ -73,4 +74,4 @@ def breakdown_code_by_reputation(features: DataFrame, digits: int = 3) -> DataFr
         reputation_bucket(F.col("owner_reputation")).alias("reputation"),
     )
     counts = _outcome_counts(rows.groupBy("has_code", "reputation"))
-    return _rates(counts, ["has_code", "reputation"], digits).orderBy("has_code", "reputation")
+    return bucket_rates(counts, ["has_code", "reputation"], digits).orderBy("has_code", "reputation")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from forumlens.functions.rounding import ratio, round_ratio
-from forumlens.operators.breakdowns import _rates, breakdown_counts
+from forumlens.operators.breakdowns import breakdown_counts, bucket_rates
 
 # Board metrics and the decimals each is ranked and shown at.
 BOARD_METRICS = {"avg_answers_per_q": 3, "approved_rate": 4}
@@ -89,7 +89,8 @@ def top_correlations(correlations: DataFrame, k: int = 4) -> DataFrame:
 
 
 def unrounded_breakdowns(features: DataFrame, dimensions: list[str] | None = None) -> DataFrame:
-    return _rates(breakdown_counts(features, dimensions), ["dimension", "bucket"], None)
+    """The breakdown rows with unrounded rates, the input of lift and best-bucket reads."""
+    return bucket_rates(breakdown_counts(features, dimensions), ["dimension", "bucket"], None)
 
 
 def bucket_lift(

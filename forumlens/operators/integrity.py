@@ -131,3 +131,49 @@ def asker_stats(questions: DataFrame, users: DataFrame) -> DataFrame:
         "last_question",
         "reputation",
     )
+
+
+def asker_retention_by_cohort(questions: DataFrame, users: DataFrame) -> DataFrame:
+    """Per account-creation year: askers, the share who ask again in a later year, and
+    the acceptance rate of their questions.
+
+    An asker returns when their questions span more than one calendar year.  Askers
+    missing from the accounts, or whose account has no creation date, form the NULL
+    cohort rather than being dropped.  Copies collapse in a partial aggregate and the
+    per-asker aggregate is partial too, so a hot asker or a group of copies sends one
+    row per task to each shuffle; the join then pairs one row per asker with one
+    account.
+    """
+    distinct_q = (
+        questions.where(F.col("owner_user_id").isNotNull())
+        .select("id", "owner_user_id", "creation_date", "accepted_answer_id")
+        .distinct()
+    )
+    posted = year_of(F.col("creation_date"))
+    per_owner = distinct_q.groupBy("owner_user_id").agg(
+        F.count(F.lit(1)).alias("questions"),
+        F.count_if(F.col("accepted_answer_id").isNotNull()).alias("accepted"),
+        F.coalesce(F.max(posted) > F.min(posted), F.lit(False)).alias("returned"),
+    )
+    accounts = users.select(
+        F.col("id").alias("_uid"), year_of(F.col("creation_date")).alias("account_year")
+    )
+    joined = per_owner.join(accounts, per_owner["owner_user_id"] == accounts["_uid"], "left")
+    return (
+        joined.groupBy("account_year")
+        .agg(
+            F.count(F.lit(1)).alias("askers"),
+            F.count_if("returned").alias("returning_askers"),
+            F.sum("questions").alias("questions"),
+            F.sum("accepted").alias("accepted"),
+        )
+        .select(
+            "account_year",
+            "askers",
+            "returning_askers",
+            (F.col("returning_askers") / F.col("askers")).alias("retention_rate"),
+            "questions",
+            (F.col("accepted") / F.col("questions")).alias("accepted_rate"),
+        )
+        .orderBy("account_year")
+    )

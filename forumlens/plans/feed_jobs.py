@@ -87,6 +87,12 @@ def run_asker_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return integrity.asker_stats(t.questions, t.users)
 
 
+def run_asker_retention_by_cohort(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether askers come back in later years, by the year their account was made."""
+    t = Tables(spark, tables_dir)
+    return integrity.asker_retention_by_cohort(t.questions, t.users)
+
+
 def run_approx_view_quantiles_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return approx_view_quantiles_by_year(t.questions.select("id", "creation_date", "view_count"))

@@ -5,8 +5,8 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from forumlens.operators import breakdowns, cohorts, correlations, features, tags
-from tests.fixtures import questions_df, users_df
+from forumlens.operators import breakdowns, cohorts, correlations, features, integrity, tags
+from tests.fixtures import QUESTION_ROWS, questions_df, users_df
 
 
 @pytest.fixture(scope="module")
@@ -152,3 +152,16 @@ def test_unrounded_reports(q):
     assert rows[("python", 2020)]["apq_yoy_delta"] == -3.0
     singles = rows_by(tags.tag_report(q, 1, 1, rounded=False), "grain", "label")
     assert singles[("single", "python")]["approved_rate"] == 1 / 3
+
+
+def test_asker_retention_by_cohort(spark):
+    # A verbatim copy of question 7, and an undated accepted question of asker 3.
+    undated = (11, None, "sql", "t", "x", 1, 111, 3, 0, 0, 1, None)
+    q = questions_df(spark, QUESTION_ROWS + [QUESTION_ROWS[6], undated])
+    got = rows_by(integrity.asker_retention_by_cohort(q, users_df(spark)), "account_year")
+    assert set(got) == {(None,), (2020,), (2022,)}
+    # Asker 2 asks in 2020, 2021 and 2022; asker 3's undated question is no return.
+    assert tuple(got[(2020,)])[1:] == (3, 1, pytest.approx(1 / 3), 6, pytest.approx(1 / 3))
+    assert tuple(got[(2022,)])[1:] == (1, 0, 0.0, 1, 1.0)
+    # Asker 99 has no account: the NULL cohort.
+    assert tuple(got[(None,)])[1:] == (1, 0, 0.0, 1, 0.0)

@@ -29,14 +29,18 @@ def _outcome_counts(grouped) -> DataFrame:
     )
 
 
-def breakdown_counts(features: DataFrame, dimensions: list[str] | None = None) -> DataFrame:
-    """Integer counts per (dimension, bucket) for the chosen dimensions (default: all)."""
+def breakdown_counts(
+    features: DataFrame, dimensions: list[str] | None = None, by: list[str] | None = None
+) -> DataFrame:
+    """Integer counts per (``by``..., dimension, bucket) for the chosen dimensions
+    (default: all)."""
     dims = dimensions or list(DIMENSIONS)
+    keys = by or []
     pairs = F.array(
         *[F.struct(F.lit(d).alias("dimension"), bucket_of(d).alias("bucket")) for d in dims]
     )
-    rows = features.select("got_answer", "got_accepted", F.inline(pairs))
-    return _outcome_counts(rows.groupBy("dimension", "bucket"))
+    rows = features.select(*keys, "got_answer", "got_accepted", F.inline(pairs))
+    return _outcome_counts(rows.groupBy(*keys, "dimension", "bucket"))
 
 
 def bucket_rates(counts: DataFrame, keys: list[str], digits: int | None) -> DataFrame:
@@ -60,6 +64,20 @@ def feature_breakdowns(
     return bucket_rates(counts, ["dimension", "bucket"], digits).orderBy("dimension", "bucket")
 
 
+def feature_breakdowns_by_year(
+    features_by_year: DataFrame, dimensions: list[str] | None = None, digits: int | None = 3
+) -> DataFrame:
+    """The breakdown computed separately for each year (``yr``) of the feature rows.
+
+    Shows whether a bucket's advantage holds across years or belongs to one year.  The
+    year is one more grouping key of the same single aggregate, so the rows are still
+    read once for all years and dimensions.
+    """
+    counts = breakdown_counts(features_by_year, dimensions, by=["yr"])
+    keys = ["yr", "dimension", "bucket"]
+    return bucket_rates(counts, keys, digits).orderBy(*keys)
+
+
 def breakdown(features: DataFrame, dimension: str, digits: int | None = 3) -> DataFrame:
     """The breakdown of a single dimension."""
     return feature_breakdowns(features, [dimension], digits)

@@ -99,6 +99,13 @@ def run_feature_correlations_by_year(spark: SparkSession, tables_dir: str) -> Da
     return correlations.feature_correlations_by_year(by_year)
 
 
+def run_feature_breakdowns_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The seven-dimension breakdown for each year of the trailing ten years."""
+    t = Tables(spark, tables_dir)
+    by_year = features.features_by_year(t.questions, t.users, 10, t.max_year)
+    return breakdowns.feature_breakdowns_by_year(by_year)
+
+
 def run_materialize_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store the latest-year feature table as Parquet (replacing any earlier run)."""
     t = Tables(spark, tables_dir)

@@ -165,3 +165,14 @@ def test_asker_retention_by_cohort(spark):
     assert tuple(got[(2022,)])[1:] == (1, 0, 0.0, 1, 1.0)
     # Asker 99 has no account: the NULL cohort.
     assert tuple(got[(None,)])[1:] == (1, 0, 0.0, 1, 0.0)
+
+
+def test_breakdowns_by_year_latest_year_equals_breakdowns(spark, q, feats):
+    by_year = features.features_by_year(q, users_df(spark), 10, 2022)
+    got = breakdowns.feature_breakdowns_by_year(by_year)
+    # 2012 falls outside the ten-year window ending in 2022.
+    assert {r["yr"] for r in got.collect()} == {2013, 2020, 2021, 2022}
+    latest = got.where(F.col("yr") == 2022).drop("yr").collect()
+    assert sorted(map(tuple, latest), key=str) == sorted(
+        map(tuple, breakdowns.feature_breakdowns(feats).collect()), key=str
+    )

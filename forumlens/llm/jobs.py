@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forumlens.llm import byte_bpe, quality_network, simhash
+from forumlens.llm import byte_bpe, contamination, personal_data, quality_network, simhash
 from forumlens.sources.tables import table_path
 
 QUALITY_THRESHOLD = 0.3
@@ -55,3 +55,20 @@ def run_simhash_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate group of each document."""
     groups = simhash.near_duplicate_groups(read_text_table(spark, tables_dir, "documents"))
     return groups.select("doc_id", F.lower(F.lpad(F.hex("simhash"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def run_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts and positions of the personal data in each document."""
+    docs = read_text_table(spark, tables_dir, "documents").select("doc_id", "text")
+    found = personal_data.find_personal_data(docs, personal_data.fit_personal_data_model(docs), out="found")
+    joined = lambda spans: F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])))
+    of_kinds = lambda *kinds: F.filter("found", lambda s: s["kind"].isin(*kinds))
+    base = of_kinds(*personal_data.KINDS)
+    counts = [F.size(of_kinds(k)).cast("long").alias(f"n_{k}") for k in personal_data.KINDS]
+    return found.select("doc_id", *counts, F.sha2(joined(base), 256).alias("base_sha256"), joined(F.col("found")).alias("spans"))
+
+
+def run_benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Benchmark items that occur in documents, with the passage and how much of each matches."""
+    items = contamination.split_items(read_text_table(spark, tables_dir, "benchmark"))
+    return contamination.contaminated_documents(read_text_table(spark, tables_dir, "documents"), items)

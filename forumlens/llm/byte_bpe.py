@@ -35,23 +35,30 @@ PRE_TOKEN = regex.compile(
 # Two white-space characters side by side; without any, a text may be cut at each space.
 ADJACENT_SPACE = re.compile(r"\s\s")
 
-MEMO_ENTRIES = 300_000
+MEMO_ENTRIES = 150_000
 MEMO_WORD_CHARS = 64
 LONG_FRAGMENT = 64
 UNMERGEABLE = 1 << 40
 
 
 class _Memo(dict):
-    """Packed ids of words seen before, computed on first use and cleared when full."""
+    """Packed ids of words seen before, computed on first use.
+
+    When it is full, the entries become the older half; those still in use come back.
+    """
 
     def __init__(self, compute: Callable[[str], bytes]):
         super().__init__()
         self.compute = compute
+        self.older: dict[str, bytes] = {}
 
     def __missing__(self, word: str) -> bytes:
-        ids = self.compute(word)
+        ids = self.older.get(word)
+        if ids is None:
+            ids = self.compute(word)
         if len(word) <= MEMO_WORD_CHARS:
             if len(self) >= MEMO_ENTRIES:
+                self.older = dict(self)
                 self.clear()
             self[word] = ids
         return ids
@@ -95,6 +102,7 @@ class ByteBpe:
         last = max([*token_bytes, *added.values()], default=-1)
         everything = token_bytes | {i: x.encode() for x, i in added.items()}
         self.all_bytes = [everything.get(i, b"") for i in range(last + 1)]
+        self.packed_ids = [np.int32(i).tobytes() for i in range(last + 1)]
         self._start_memos()
 
     def _start_memos(self) -> None:
@@ -169,7 +177,8 @@ class ByteBpe:
         return [x for x in ids if x >= 0]
 
     def _encode_pre_token(self, word: str) -> bytes:
-        return np.array([x for f in self.fragments(word.encode()) for x in self.merge(f)], dtype=np.int32).tobytes()
+        packed = self.packed_ids
+        return b"".join([packed[x] for f in self.fragments(word.encode()) for x in self.merge(f)])
 
     def _encode_stretch(self, text: str) -> bytes:
         return b"".join(map(self._pre_tokens.__getitem__, PRE_TOKEN.findall(text)))
@@ -180,7 +189,7 @@ class ByteBpe:
         parts = self._added_pattern.split(text or "") if self._added_pattern else [text or ""]
         for i, part in enumerate(parts):
             if i % 2:
-                packed.append(np.int32(self.added[part]).tobytes())
+                packed.append(self.packed_ids[self.added[part]])
             elif ADJACENT_SPACE.search(part):
                 packed.append(self._encode_stretch(part))
             elif part:

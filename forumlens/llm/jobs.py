@@ -5,10 +5,13 @@ Every job takes a session and the folder of the tables.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forumlens.llm import byte_bpe, contamination, personal_data, quality_network, simhash
+from forumlens.llm import byte_bpe, contamination, personal_data, quality_network, simhash, warc
+from forumlens.session import work_dir
 from forumlens.sources.tables import table_path
 
 QUALITY_THRESHOLD = 0.3
@@ -72,3 +75,21 @@ def run_benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFra
     """Benchmark items that occur in documents, with the passage and how much of each matches."""
     items = contamination.split_items(read_text_table(spark, tables_dir, "benchmark"))
     return contamination.contaminated_documents(read_text_table(spark, tables_dir, "documents"), items)
+
+
+def run_page_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archive all pages as WARC files and read the archives back, one row per page."""
+    folder = f"{work_dir(spark)}/forumlens/warc/{uuid.uuid4().hex}"
+    warc.write_archives(read_text_table(spark, tables_dir, "pages"), folder)
+    page_of = lambda column: F.regexp_extract(column, warc.RECORD_ID + "([0-9-]+)", 1).cast("long")
+    responses = warc.read_archives(spark, folder).where("record_type = 'response'").select(
+        page_of("record_id").alias("page_id"),
+        F.octet_length("payload").cast("long").alias("payload_bytes"),
+        F.sha1("payload").alias("payload_digest"),
+        "record_type",
+        F.lit(None).cast("long").alias("refers_to"),
+    )
+    revisits = warc.read_archives(spark, folder, payloads=False).where("record_type = 'revisit'").select(
+        page_of("record_id"), F.col("payload_length").cast("long"), F.substring_index("payload_digest", ":", -1), "record_type", page_of("refers_to")
+    )
+    return responses.unionAll(revisits)

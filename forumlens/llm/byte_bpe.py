@@ -102,6 +102,7 @@ class ByteBpe:
         last = max([*token_bytes, *added.values()], default=-1)
         everything = token_bytes | {i: x.encode() for x, i in added.items()}
         self.all_bytes = [everything.get(i, b"") for i in range(last + 1)]
+        self.byte_lengths = np.array([len(x) for x in self.all_bytes], dtype=np.int64)
         self.packed_ids = [np.int32(i).tobytes() for i in range(last + 1)]
         self._start_memos()
 

@@ -10,7 +10,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forumlens.llm import byte_bpe, contamination, personal_data, quality_network, simhash, warc
+from forumlens.llm import byte_bpe, contamination, personal_data, quality_network, simhash, token_attribution, training_order, vector_forest, warc
 from forumlens.session import work_dir
 from forumlens.sources.tables import table_path
 
@@ -93,3 +93,20 @@ def run_page_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
         page_of("record_id"), F.col("payload_length").cast("long"), F.substring_index("payload_digest", ":", -1), "record_type", page_of("refers_to")
     )
     return responses.unionAll(revisits)
+
+
+def run_section_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tokens of each line of each document, from one encoding of the whole text."""
+    docs = read_text_table(spark, tables_dir, "documents")
+    return token_attribution.section_token_counts(docs, byte_bpe.broadcast_vocabulary(spark))
+
+
+def run_training_order(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all documents as token shards in a keyed random order; one row per sequence."""
+    folder = f"{work_dir(spark)}/forumlens/training/{uuid.uuid4().hex}"
+    return training_order.write_training_order(read_text_table(spark, tables_dir, "documents"), folder, training_order.load_ranks())
+
+
+def run_nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five nearest other vectors of every fiftieth vector."""
+    return vector_forest.nearest_vectors(read_text_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 50 == 0)

@@ -10,7 +10,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forumlens.llm import byte_bpe, contamination, personal_data, quality_network, simhash, token_attribution, training_order, vector_forest, warc
+from forumlens.llm import byte_bpe, contamination, language_model, personal_data, quality_network, simhash, token_attribution, training_order, vector_forest, warc
 from forumlens.session import work_dir
 from forumlens.sources.tables import table_path
 
@@ -110,3 +110,12 @@ def run_training_order(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five nearest other vectors of every fiftieth vector."""
     return vector_forest.nearest_vectors(read_text_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def run_text_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log probability of each document under a model of six sevenths of them."""
+    docs = read_text_table(spark, tables_dir, "documents").select("doc_id", "text")
+    held_out = id_remainder("doc_id", 7) == 2
+    model = language_model.fit_language_model(docs.where(~held_out))
+    scored = language_model.score_texts(docs, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.words.tokens).cast("long").alias("train_tokens"), "base_score", "score")

@@ -1,7 +1,7 @@
 """Log probabilities of whole texts from n-gram counts held in a log-frequency Bloom filter.
 
-Words, pairs and triples of the training texts are counted by Spark over all of them.  A
-count is stored as its level on a logarithmic scale: an n-gram of level q is put into the
+Words, pairs and triples are counted over all training texts; every word is kept, and pairs
+and triples that occur more than once.  A count is stored as its level on a logarithmic scale: an n-gram of level q is put into the
 filter q times, once with each of the numbers 1 to q.  To read a level, the filter is probed
 with 1, 2, ... until it says no.  The filter is built in segments, each by one task, and goes
 to the workers in parts of bounded size; with more than one part the texts meet one after
@@ -17,6 +17,7 @@ end token.  N-grams are told apart by 62-bit hashes.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -36,13 +37,14 @@ START, END = xxhash.xxh64_intdigest(b"\n\n"), xxhash.xxh64_intdigest(b"\n")
 WORD, PAIR, TRIPLE = 1, 2, 3  # the two lowest bits of an n-gram's hash
 
 SEGMENT_BITS = 1 << 23
-BITS_PER_ENTRY = 12
+BITS_PER_ENTRY = 10
 PROBES = 7
 PART_SEGMENTS = 96  # segments of 1 MiB sent to the workers at once
 LEVEL_RATIO = 1.25
 FREQUENT_WORDS = 200_000
 MEMO_WORDS = 300_000
 COUNT_GRAMS = 6_000_000
+RANGE_BYTES = 24 << 20  # text whose n-grams one task adds up
 SLICE_BYTES = 4 << 20
 #: Weight of the shorter context against counts after a single word, and after two.
 SHORTER_WEIGHT = (6.0, 3.0)
@@ -51,17 +53,14 @@ BLEND = np.array([0.7, 0.2, 0.1])
 PASSAGE_TOKENS = 32
 
 
-def _level_floors() -> np.ndarray:
-    """The smallest count of each level; level 0 is a count of zero."""
-    floors = [0, 1]
-    while floors[-1] < 1 << 60:
-        floors.append(max(floors[-1] + 1, int(floors[-1] * LEVEL_RATIO)))
+def level_floors(least_count: int) -> np.ndarray:
+    """The smallest count of each level; level 0 is any count below ``least_count``."""
+    floors = [0, least_count]
+    while len(floors) < 256:
+        floors.append(min(max(floors[-1] + 1, int(floors[-1] * LEVEL_RATIO)), 1 << 62))
     return np.array(floors, dtype=np.int64)
 
 
-FLOORS = _level_floors()
-
-
 def _mix(x: np.ndarray) -> np.ndarray:
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
     x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
@@ -113,16 +112,29 @@ class Grams:
         return np.stack([self.words, self.pairs, self.triples])
 
 
-def count_grams(docs: DataFrame, text: str = "text") -> DataFrame:
-    """How often each word, pair and triple occurs in all texts: (gram long, n long)."""
+def count_grams(docs: DataFrame, text: str = "text", least_count: int = 2) -> DataFrame:
+    """How often each word occurs in all texts, and each pair and triple of at least ``least_count``.
+
+    Gives (gram long, n long, level int).  Most n-grams occur once, so they travel packed: each task sends
+    a range of hashes as sorted differences, whose leading bytes are zero and compress away.
+    """
+    size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
+    ranges = 1 + size // RANGE_BYTES
+    bounds = np.array([(r << 64) // ranges for r in range(1, ranges)], dtype=np.uint64)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, held, size = _WordHashes(), [], 0
 
-        def counted() -> pa.RecordBatch:
+        def packed() -> pa.RecordBatch:
             grams, n = np.unique(np.concatenate(held), return_counts=True)
             held.clear()
-            return pa.RecordBatch.from_arrays([pa.array(grams.view(np.int64)), pa.array(n)], names=["gram", "n"])
+            cuts = np.searchsorted(grams, bounds)
+            parts = [(r, g, c) for r, (g, c) in enumerate(zip(np.split(grams, cuts), np.split(n, cuts), strict=True)) if len(g)]
+            return pa.RecordBatch.from_arrays([
+                pa.array([r for r, _, _ in parts], pa.int32()),
+                pa.array([_by_byte(np.diff(g, prepend=np.uint64(0))) for _, g, _ in parts], pa.binary()),
+                pa.array([_by_byte(c.astype(np.uint64)) for _, _, c in parts], pa.binary()),
+            ], names=["range", "grams", "counts"])
 
         for whole in batches:
             for batch in arrow_slices(whole, text, SLICE_BYTES):
@@ -130,12 +142,34 @@ def count_grams(docs: DataFrame, text: str = "text") -> DataFrame:
                 held.append(grams[grams != 0])
                 size += len(held[-1])
                 if size >= COUNT_GRAMS:
-                    yield counted()
+                    yield packed()
                     size = 0
         if held:
-            yield counted()
+            yield packed()
+
+    word_floors, floors = level_floors(1), level_floors(least_count)
+
+    def add_up(rows: pa.Table) -> pa.Table:
+        grams = np.concatenate([np.cumsum(_from_bytes(x.as_buffer()), dtype=np.uint64) for x in rows["grams"]])
+        counts = np.concatenate([_from_bytes(x.as_buffer()) for x in rows["counts"]])
+        order = np.argsort(grams)
+        grams, counts = grams[order], counts[order]
+        first = np.flatnonzero(np.diff(grams, prepend=~grams[0]))
+        grams, counts = grams[first], np.add.reduceat(counts, first).astype(np.int64)
+        levels = np.where(grams & np.uint64(3) == WORD, np.searchsorted(word_floors, counts, "right"), np.searchsorted(floors, counts, "right")) - 1
+        kept = levels > 0
+        return pa.table({"gram": grams[kept].view(np.int64), "n": counts[kept], "level": levels[kept].astype(np.int32)})
 
-    return docs.select(text).mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
+    return docs.select(text).mapInArrow(count, "range int, grams binary, counts binary").groupBy("range").applyInArrow(add_up, "gram long, n long, level int")
+
+
+def _by_byte(x: np.ndarray) -> bytes:
+    """64-bit numbers as all their first bytes, then all their second bytes, and so on."""
+    return x.view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _from_bytes(raw: pa.Buffer) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(raw, dtype=np.uint8).reshape(8, -1).T).view(np.uint64).ravel()
 
 
 def _position(entries: np.ndarray, probe: int) -> np.ndarray:
@@ -153,9 +187,8 @@ def _segment_of(grams: np.ndarray, segments: int) -> np.ndarray:
     return ((grams >> np.uint64(2)) % np.uint64(segments)).astype(np.int64)
 
 
-def build_segment(grams: np.ndarray, counts: np.ndarray) -> bytes:
+def build_segment(grams: np.ndarray, levels: np.ndarray) -> bytes:
     """One segment of the filter with all entries of its n-grams."""
-    levels = np.searchsorted(FLOORS, counts, side="right") - 1
     flags = np.zeros(SEGMENT_BITS, dtype=bool)
     for level in range(1, int(levels.max(initial=0)) + 1):
         entries = _entry(grams[levels >= level], level)
@@ -195,6 +228,7 @@ class WordCounts:
     counts: np.ndarray
     tokens: int
     different: int
+    floors: np.ndarray  # smallest count of each level, for words, pairs and triples
 
     def of(self, words: np.ndarray) -> np.ndarray:
         """Counts of ``words``; 0 for those not among the frequent ones."""
@@ -214,6 +248,7 @@ class LanguageModel:
     segments: int
 
     def parts(self, part_segments: int = PART_SEGMENTS) -> Iterator[FilterPart]:
+        """The filter in parts of at most ``part_segments`` segments."""
         for first in range(0, self.segments, part_segments):
             bits = np.zeros((min(part_segments, self.segments - first), SEGMENT_BITS // 8), dtype=np.uint8)
             for row in self.filter_table.where(F.col("segment").between(first, first + len(bits) - 1)).collect():
@@ -221,46 +256,50 @@ class LanguageModel:
             yield FilterPart(first, self.segments, bits)
 
 
-def fit_language_model(docs: DataFrame, text: str = "text", frequent_words: int = FREQUENT_WORDS) -> LanguageModel:
-    """Count all n-grams of ``docs``; null and empty texts count as an end token alone."""
-    ensure_checkpoint_dir(docs.sparkSession)
-    counts = count_grams(docs, text).checkpoint()
+def fit_language_model(docs: DataFrame, text: str = "text", frequent_words: int = FREQUENT_WORDS, least_count: int = 2) -> LanguageModel:
+    """Count all n-grams of ``docs``; null and empty texts count as an end token alone.
+
+    The model knows every word, and the pairs and triples that occur ``least_count`` times.
+    The counts are stored in the session's shared folder.
+    """
+    folder = f"{ensure_checkpoint_dir(docs.sparkSession)}/forumlens/ngrams/{uuid.uuid4().hex}"
+    count_grams(docs, text, least_count).write.parquet(folder)
+    counts = docs.sparkSession.read.parquet(folder)
     is_word = F.col("gram").bitwiseAND(3) == WORD
-    # Levels grow with the logarithm, so this bounds the entries from above.
-    most_levels = 1 + F.least(F.col("n") - 1, F.ceil(5 + F.log(F.col("n")) / np.log(LEVEL_RATIO)))
     totals = counts.agg(
-        F.sum(F.when(is_word, F.col("n"))).alias("tokens"), F.count_if(is_word).alias("different"), F.sum(most_levels).alias("entries")
+        F.sum(F.when(is_word, F.col("n"))).alias("tokens"), F.count_if(is_word).alias("different"), F.sum("level").alias("entries")
     ).first()
     segments = max(1, -(-(totals["entries"] or 0) * BITS_PER_ENTRY // SEGMENT_BITS))
 
     def build(rows: pa.Table) -> pa.Table:
-        bits = build_segment(rows["gram"].to_numpy().view(np.uint64), rows["n"].to_numpy())
+        bits = build_segment(rows["gram"].to_numpy().view(np.uint64), rows["level"].to_numpy())
         return pa.table({"segment": rows["segment"][:1].cast(pa.int32()), "bits": pa.array([bits], pa.binary())})
 
     segment = F.pmod(F.shiftrightunsigned("gram", 2), F.lit(segments)).cast("int")
-    filter_table = counts.select(segment.alias("segment"), "gram", "n").groupBy("segment").applyInArrow(build, "segment int, bits binary").checkpoint()
+    filter_table = counts.select(segment.alias("segment"), "gram", "level").groupBy("segment").applyInArrow(build, "segment int, bits binary").checkpoint()
     words = counts.where(is_word)
     top = words.orderBy(F.desc("n"), "gram").limit(frequent_words).toPandas()
     grams = top["gram"].to_numpy(dtype=np.int64).view(np.uint64)
     order = np.argsort(grams)
-    frequent = WordCounts(grams[order], top["n"].to_numpy(dtype=np.int64)[order], totals["tokens"] or 0, totals["different"])
+    frequent = WordCounts(grams[order], top["n"].to_numpy(dtype=np.int64)[order], totals["tokens"] or 0, totals["different"], np.stack([level_floors(1), level_floors(least_count), level_floors(least_count)]))
     return LanguageModel(frequent, words, filter_table, segments)
 
 
-def log_probabilities(levels: np.ndarray, word_counts: np.ndarray, tokens: int, different: int) -> np.ndarray:
+def log_probabilities(levels: np.ndarray, word_counts: np.ndarray, known: WordCounts) -> np.ndarray:
     """log10 probability of each token after its two predecessors, one row per smoothing.
 
     The first heeds the word alone, the second blends the shares of word, pair and triple, and
     the third trusts a context the more, the oftener it occurred.  ``levels`` holds those of
     words, pairs and triples by position; ``word_counts`` exact counts where known, else 0.
     """
-    least, most = FLOORS[levels], FLOORS[levels.astype(np.int64) + 1] - 1
+    order = np.arange(3)[:, None]
+    least, most = known.floors[order, levels], known.floors[order, levels.astype(np.int64) + 1] - 1
     exact = word_counts > 0
     word = np.where(exact, word_counts, least[0])
     after_word, after_pair = np.roll(np.where(exact, word_counts, most[0]), 1), np.roll(most[1], 1)
     pair = np.minimum(least[1], after_word)
     triple = np.minimum(np.minimum(least[2], after_pair), pair)
-    alone = (word + 1) / (tokens + different + 1)
+    alone = (word + 1) / (known.tokens + known.different + 1)
     blended = np.stack([alone, pair / np.maximum(after_word, 1), triple / np.maximum(after_pair, 1)]).T @ BLEND
     trusting = (pair + SHORTER_WEIGHT[0] * alone) / (after_word + SHORTER_WEIGHT[0])
     trusting = (triple + SHORTER_WEIGHT[1] * trusting) / (after_pair + SHORTER_WEIGHT[1])
@@ -292,7 +331,6 @@ def score_texts(docs: DataFrame, model: LanguageModel, text: str = "text", part_
     Counts of frequent words are at hand in each task.  A word that the filter lacks has none.
     The few words between are looked up by a join.
     """
-    ensure_checkpoint_dir(docs.sparkSession)
     context = docs.sparkSession.sparkContext
     made = ("n_tokens", "n_known", "base_score", "score", "_levels", "_rare", "_row")
     docs = docs.drop(*(c for c in made if c != text))
@@ -334,7 +372,7 @@ def score_texts(docs: DataFrame, model: LanguageModel, text: str = "text", part_
                 counts = known.of(grams.words)
                 starts = grams.begins
                 counts[starts] = counts[starts + 1] = int(known.of(np.array([END & ~3 | WORD], dtype=np.uint64))[0])
-                p = np.where(token, log_probabilities(levels, counts, known.tokens, known.different), 0)
+                p = np.where(token, log_probabilities(levels, counts, known), 0)
                 rare = token & (counts == 0) & (levels[0] > 0)
                 summed = lambda x, starts=starts: np.add.reduceat(x, starts)
                 n = summed(token.astype(np.int64))
@@ -348,12 +386,14 @@ def score_texts(docs: DataFrame, model: LanguageModel, text: str = "text", part_
 
         return score
 
+    folder = f"{ensure_checkpoint_dir(docs.sparkSession)}/forumlens/likelihood/{uuid.uuid4().hex}"
     rows, last = docs, -(-model.segments // part_segments) - 1
     for number, part in enumerate(model.parts(part_segments)):
         shared = context.broadcast(part)
-        rows = (rows.mapInArrow(scorer(shared), scored) if number == last else rows.mapInArrow(marker(shared), marked)).checkpoint()
+        rows = rows.mapInArrow(scorer(shared), scored).withColumn("_row", F.monotonically_increasing_id()) if number == last else rows.mapInArrow(marker(shared), marked)
+        rows.write.parquet(f"{folder}/{number}")
+        rows = docs.sparkSession.read.parquet(f"{folder}/{number}")
         shared.unpersist()
-    rows = rows.withColumn("_row", F.monotonically_increasing_id())
     rare = rows.select("_row", F.explode("_rare").alias("gram")).groupBy("_row", "gram").agg(F.count("*").alias("times"))
     found = rare.join(model.word_table, "gram").groupBy("_row").agg(F.sum("times").alias("_known"), F.sum(F.col("times") * F.log10(F.col("n") + 1)).alias("_more"))
     return rows.join(found, "_row", "left").select(

@@ -33,19 +33,20 @@ from forumlens.llm.byte_bpe import arrow_slices
 from forumlens.session import ensure_checkpoint_dir
 
 #: A word holds no line break, so these two stand for no word.
-START, END = xxhash.xxh64_intdigest(b"\n\n"), xxhash.xxh64_intdigest(b"\n")
+START, END = xxhash.xxh64_digest(b"\n\n"), xxhash.xxh64_digest(b"\n")
 WORD, PAIR, TRIPLE = 1, 2, 3  # the two lowest bits of an n-gram's hash
 
 SEGMENT_BITS = 1 << 23
 BITS_PER_ENTRY = 10
 PROBES = 7
 PART_SEGMENTS = 96  # segments of 1 MiB sent to the workers at once
+FETCH_SEGMENTS = 16
 LEVEL_RATIO = 1.25
 FREQUENT_WORDS = 200_000
 MEMO_WORDS = 300_000
-COUNT_GRAMS = 6_000_000
-RANGE_BYTES = 24 << 20  # text whose n-grams one task adds up
-SLICE_BYTES = 4 << 20
+COUNT_GRAMS = 4_000_000
+RANGE_BYTES = 6 << 20  # text whose n-grams one task adds up
+SLICE_BYTES = 1 << 19  # small enough for its n-grams to stay in the processor's cache
 #: Weight of the shorter context against counts after a single word, and after two.
 SHORTER_WEIGHT = (6.0, 3.0)
 #: Shares of word, pair and triple in the blended probability.
@@ -70,10 +71,10 @@ def _mix(x: np.ndarray) -> np.ndarray:
 class _WordHashes(dict):
     """Hashes of words, computed on first use; emptied when full."""
 
-    def __missing__(self, word: bytes) -> int:
+    def __missing__(self, word: bytes) -> bytes:
         if len(self) >= MEMO_WORDS:
             self.clear()
-        value = self[word] = xxhash.xxh64_intdigest(word)
+        value = self[word] = xxhash.xxh64_digest(word)
         return value
 
 
@@ -88,20 +89,18 @@ class Grams:
 
     @classmethod
     def of(cls, texts: list[str | None], hashes: _WordHashes) -> Grams:
-        row: list[int] = []
-        begins = []
+        parts, sizes = [], []
         for text in texts:
-            begins.append(len(row))
-            row += (START, START)
-            row += map(hashes.__getitem__, (text or "").encode().lower().split())
-            row.append(END)
-        token = np.array(row, dtype=np.uint64)
+            words = (text or "").encode().lower().split()
+            parts += (START, START, *map(hashes.__getitem__, words), END)
+            sizes.append(len(words) + 3)
+        token = np.frombuffer(b"".join(parts), dtype=np.uint64)
+        first = np.cumsum([0, *sizes[:-1]])
         tagged = lambda x, tag: (x & ~np.uint64(3)) | np.uint64(tag)
         before = np.roll(token, 1)
         pairs = _mix(before * np.uint64(0x9E3779B97F4A7C15) + token)
         triples = tagged(_mix(np.roll(pairs, 1) * np.uint64(0xD6E8FEB86659FD93) + token), TRIPLE)
         pairs, words = tagged(pairs, PAIR), tagged(token, WORD)
-        first = np.array(begins, dtype=np.int64)
         pairs[first] = 0
         for starts in (first, first + 1):
             triples[starts] = words[starts] = 0
@@ -251,8 +250,10 @@ class LanguageModel:
         """The filter in parts of at most ``part_segments`` segments."""
         for first in range(0, self.segments, part_segments):
             bits = np.zeros((min(part_segments, self.segments - first), SEGMENT_BITS // 8), dtype=np.uint8)
-            for row in self.filter_table.where(F.col("segment").between(first, first + len(bits) - 1)).collect():
-                bits[row["segment"] - first] = np.frombuffer(row["bits"], dtype=np.uint8)
+            for few in range(first, first + len(bits), FETCH_SEGMENTS):
+                wanted = F.col("segment").between(few, min(few + FETCH_SEGMENTS, first + len(bits)) - 1)
+                for row in self.filter_table.where(wanted).collect():
+                    bits[row["segment"] - first] = np.frombuffer(row["bits"], dtype=np.uint8)
             yield FilterPart(first, self.segments, bits)
 
 
@@ -342,22 +343,24 @@ def score_texts(docs: DataFrame, model: LanguageModel, text: str = "text", part_
     ])
     marked = T.StructType([*docs.schema.fields, T.StructField("_levels", T.BinaryType())])
 
-    def with_levels(batches: Iterator[pa.RecordBatch], part: FilterPart) -> Iterator[tuple[pa.RecordBatch, Grams, np.ndarray]]:
-        """Slices of the rows, their n-grams, and the levels found in this part or before."""
+    def with_levels(batches: Iterator[pa.RecordBatch], part: FilterPart) -> Iterator[tuple[pa.RecordBatch, Grams, np.ndarray, np.ndarray]]:
+        """Slices of the rows, n-grams, word counts where known, and levels found in this part or before."""
         hashes = _WordHashes()
         for whole in batches:
             for batch in arrow_slices(whole, text, SLICE_BYTES):
                 grams = Grams.of(batch[text].to_pylist(), hashes)
-                different, where = np.unique(grams.table, return_inverse=True)
-                levels = part.levels(different)[where].reshape(3, -1)
+                counts = frequent.value.of(grams.words)
+                asked = grams.table
+                asked[0, counts > 0] = 0  # their counts are known
+                levels = part.levels(asked.ravel()).reshape(3, -1)
                 if "_levels" in batch.schema.names:
                     earlier = b"".join(x.as_py() for x in batch["_levels"])
                     levels = np.maximum(levels, np.frombuffer(earlier, dtype=np.uint8).reshape(-1, 3).T)
-                yield batch, grams, levels
+                yield batch, grams, counts, levels
 
     def marker(part: Broadcast) -> Callable:
         def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch, grams, levels in with_levels(batches, part.value):
+            for batch, grams, _, levels in with_levels(batches, part.value):
                 rows = np.split(np.ascontiguousarray(levels.T), grams.begins[1:])
                 columns = [*(batch[f.name] for f in docs.schema.fields), pa.array([r.tobytes() for r in rows], pa.binary())]
                 yield pa.RecordBatch.from_arrays(columns, names=marked.names)
@@ -367,11 +370,10 @@ def score_texts(docs: DataFrame, model: LanguageModel, text: str = "text", part_
     def scorer(part: Broadcast) -> Callable:
         def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             known = frequent.value
-            for batch, grams, levels in with_levels(batches, part.value):
+            for batch, grams, counts, levels in with_levels(batches, part.value):
                 token = grams.words != 0
-                counts = known.of(grams.words)
                 starts = grams.begins
-                counts[starts] = counts[starts + 1] = int(known.of(np.array([END & ~3 | WORD], dtype=np.uint64))[0])
+                counts[starts] = counts[starts + 1] = int(known.of(np.frombuffer(END, dtype=np.uint64) & ~np.uint64(3) | np.uint64(WORD))[0])
                 p = np.where(token, log_probabilities(levels, counts, known), 0)
                 rare = token & (counts == 0) & (levels[0] > 0)
                 summed = lambda x, starts=starts: np.add.reduceat(x, starts)

@@ -37,11 +37,11 @@ START, END = xxhash.xxh64_digest(b"\n\n"), xxhash.xxh64_digest(b"\n")
 WORD, PAIR, TRIPLE = 1, 2, 3  # the two lowest bits of an n-gram's hash
 
 SEGMENT_BITS = 1 << 23
-BITS_PER_ENTRY = 10
-PROBES = 7
-PART_SEGMENTS = 96  # segments of 1 MiB sent to the workers at once
+BITS_PER_ENTRY = 8
+PROBES = 5
+PART_SEGMENTS = 80  # segments of 1 MiB sent to the workers at once
 FETCH_SEGMENTS = 16
-LEVEL_RATIO = 1.25
+LEVEL_RATIO = 1.6
 FREQUENT_WORDS = 200_000
 MEMO_WORDS = 300_000
 COUNT_GRAMS = 4_000_000
@@ -50,7 +50,7 @@ SLICE_BYTES = 1 << 19  # small enough for its n-grams to stay in the processor's
 #: Weight of the shorter context against counts after a single word, and after two.
 SHORTER_WEIGHT = (6.0, 3.0)
 #: Shares of word, pair and triple in the blended probability.
-BLEND = np.array([0.7, 0.2, 0.1])
+BLEND = (0.7, 0.2, 0.1)
 PASSAGE_TOKENS = 32
 
 
@@ -171,15 +171,10 @@ def _from_bytes(raw: pa.Buffer) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(raw, dtype=np.uint8).reshape(8, -1).T).view(np.uint64).ravel()
 
 
-def _position(entries: np.ndarray, probe: int) -> np.ndarray:
-    """The bit that each entry has for this probe within its segment."""
-    mixed = _mix(entries)
-    step = (mixed >> np.uint64(32)) | np.uint64(1)
-    return ((mixed + np.uint64(probe) * step) & np.uint64(SEGMENT_BITS - 1)).astype(np.int64)
-
-
-def _entry(grams: np.ndarray, level: int) -> np.ndarray:
-    return grams + np.uint64(level * 0x9E3779B97F4A7C15 & (1 << 64) - 1)
+def _walk(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each n-gram starts within its segment, and its step from probe to probe."""
+    mixed = _mix(grams)
+    return (mixed & np.uint64(SEGMENT_BITS - 1)).astype(np.int64), (mixed >> np.uint64(33)).astype(np.int64) | 1
 
 
 def _segment_of(grams: np.ndarray, segments: int) -> np.ndarray:
@@ -189,10 +184,12 @@ def _segment_of(grams: np.ndarray, segments: int) -> np.ndarray:
 def build_segment(grams: np.ndarray, levels: np.ndarray) -> bytes:
     """One segment of the filter with all entries of its n-grams."""
     flags = np.zeros(SEGMENT_BITS, dtype=bool)
+    start, step = _walk(grams)
     for level in range(1, int(levels.max(initial=0)) + 1):
-        entries = _entry(grams[levels >= level], level)
-        for probe in range(PROBES):
-            flags[_position(entries, probe)] = True
+        held = levels >= level
+        start, step, levels = start[held], step[held], levels[held]
+        for probe in range(level * PROBES, (level + 1) * PROBES):
+            flags[(start + probe * step) & (SEGMENT_BITS - 1)] = True
     return np.packbits(flags, bitorder="little").tobytes()
 
 
@@ -209,12 +206,16 @@ class FilterPart:
         found = np.zeros(len(grams), dtype=np.uint8)
         segment = _segment_of(grams, self.segments) - self.first
         open_rows = np.flatnonzero((segment >= 0) & (segment < len(self.bits)) & (grams != 0))
+        start, step = _walk(grams[open_rows])
+        base, flat = segment[open_rows] * SEGMENT_BITS, self.bits.reshape(-1)
         level = 0
         while len(open_rows):
             level += 1
-            for probe in range(PROBES):
-                at = _position(_entry(grams[open_rows], level), probe)
-                open_rows = open_rows[(self.bits[segment[open_rows], at >> 3] >> (at & 7).astype(np.uint8)) & 1 == 1]
+            for probe in range(level * PROBES, (level + 1) * PROBES):
+                at = ((start + probe * step) & (SEGMENT_BITS - 1)) + base
+                held = np.flatnonzero(flat[at >> 3] >> (at & 7).astype(np.uint8) & 1)
+                if len(held) < len(at):
+                    open_rows, start, step, base = open_rows[held], start[held], step[held], base[held]
             found[open_rows] = level
         return found
 
@@ -279,10 +280,10 @@ def fit_language_model(docs: DataFrame, text: str = "text", frequent_words: int
     segment = F.pmod(F.shiftrightunsigned("gram", 2), F.lit(segments)).cast("int")
     filter_table = counts.select(segment.alias("segment"), "gram", "level").groupBy("segment").applyInArrow(build, "segment int, bits binary").checkpoint()
     words = counts.where(is_word)
-    top = words.orderBy(F.desc("n"), "gram").limit(frequent_words).toPandas()
-    grams = top["gram"].to_numpy(dtype=np.int64).view(np.uint64)
+    top = words.orderBy(F.desc("n"), "gram").limit(frequent_words).toArrow()
+    grams = top["gram"].to_numpy().view(np.uint64)
     order = np.argsort(grams)
-    frequent = WordCounts(grams[order], top["n"].to_numpy(dtype=np.int64)[order], totals["tokens"] or 0, totals["different"], np.stack([level_floors(1), level_floors(least_count), level_floors(least_count)]))
+    frequent = WordCounts(grams[order], top["n"].to_numpy()[order], totals["tokens"] or 0, totals["different"], np.stack([level_floors(1), level_floors(least_count), level_floors(least_count)]))
     return LanguageModel(frequent, words, filter_table, segments)
 
 
@@ -301,7 +302,7 @@ def log_probabilities(levels: np.ndarray, word_counts: np.ndarray, known: WordCo
     pair = np.minimum(least[1], after_word)
     triple = np.minimum(np.minimum(least[2], after_pair), pair)
     alone = (word + 1) / (known.tokens + known.different + 1)
-    blended = np.stack([alone, pair / np.maximum(after_word, 1), triple / np.maximum(after_pair, 1)]).T @ BLEND
+    blended = BLEND[0] * alone + BLEND[1] * pair / np.maximum(after_word, 1) + BLEND[2] * triple / np.maximum(after_pair, 1)
     trusting = (pair + SHORTER_WEIGHT[0] * alone) / (after_word + SHORTER_WEIGHT[0])
     trusting = (triple + SHORTER_WEIGHT[1] * trusting) / (after_pair + SHORTER_WEIGHT[1])
     return np.log10([alone, blended, trusting])

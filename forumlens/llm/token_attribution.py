@@ -30,8 +30,9 @@ def line_starts(text: str) -> np.ndarray:
 
 def token_characters(bpe: ByteBpe, text: str) -> tuple[np.ndarray, np.ndarray]:
     """First character and end of every token; a token with part of a character has all of it."""
-    ends = np.cumsum(bpe.byte_lengths[bpe.encode(text)])
-    starts = np.concatenate([[0], ends[:-1]]).astype(np.int64)
+    lengths = bpe.byte_lengths[bpe.encode(text)]
+    ends = np.cumsum(lengths)
+    starts = ends - lengths
     if len(raw := text.encode()) == len(text):
         return starts, ends
     # For each byte, and the end, the number of characters begun before it.

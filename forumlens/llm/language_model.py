@@ -336,6 +336,7 @@ def score_texts(docs: DataFrame, model: LanguageModel, text: str = "text", part_
     context = docs.sparkSession.sparkContext
     made = ("n_tokens", "n_known", "base_score", "score", "_levels", "_rare", "_row")
     docs = docs.drop(*(c for c in made if c != text))
+    every = docs.columns
     rest = [f for f in docs.schema.fields if f.name != text]
     frequent = context.broadcast(model.words)
     scored = T.StructType([
@@ -363,7 +364,7 @@ def score_texts(docs: DataFrame, model: LanguageModel, text: str = "text", part_
         def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch, grams, _, levels in with_levels(batches, part.value):
                 rows = np.split(np.ascontiguousarray(levels.T), grams.begins[1:])
-                columns = [*(batch[f.name] for f in docs.schema.fields), pa.array([r.tobytes() for r in rows], pa.binary())]
+                columns = [*(batch[name] for name in every), pa.array([r.tobytes() for r in rows], pa.binary())]
                 yield pa.RecordBatch.from_arrays(columns, names=marked.names)
 
         return mark

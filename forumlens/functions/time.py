@@ -11,12 +11,3 @@ EPOCH = "1970-01-01 00:00:00"
 def epoch_micros(ts: Column) -> Column:
     """Microseconds since 1970-01-01 00:00 of a wall-clock UTC timestamp."""
     return F.timestamp_diff("MICROSECOND", F.lit(EPOCH).cast("timestamp_ntz"), ts)
-
-
-def as_instant(ts: Column) -> Column:
-    """The same UTC wall-clock time as a zoned ``timestamp`` (for streaming watermarks).
-
-    Built from epoch microseconds, so the session time zone plays no part.
-    """
-    return F.timestamp_micros(epoch_micros(ts))
-

@@ -24,8 +24,6 @@ from pyspark.sql import functions as F
 from forumlens.operators.joins import lookup_join
 from forumlens.session import ensure_checkpoint_dir
 
-MAX_ROUNDS = 64
-
 
 def _both_directions(edges: DataFrame) -> DataFrame:
     return edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
@@ -66,15 +64,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
         .checkpoint()
     )
     size = current.count()
-    for _ in range(MAX_ROUNDS):
+    unchanged = False
+    while not unchanged:
         nxt = _small_star(_large_star(current)).checkpoint()
         nxt_size = nxt.count()
         unchanged = nxt_size == size and nxt.join(current, ["u", "v"], "left_anti").isEmpty()
         current, size = nxt, nxt_size
-        if unchanged:
-            break
-    else:
-        raise RuntimeError(f"components did not converge in {MAX_ROUNDS} rounds")
     nodes = _both_directions(current).select(F.col("u").alias("tag")).distinct()
     parent = current.groupBy("u").agg(F.min("v").alias("component"))
     return (

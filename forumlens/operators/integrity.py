@@ -34,19 +34,24 @@ def question_is_valid() -> Column:
     return cond
 
 
-def question_quarantine(questions: DataFrame) -> DataFrame:
-    """One row per distinct (id, reason) for every rule a question row breaks."""
+def rejected_questions(questions: DataFrame) -> DataFrame:
+    """Whole invalid rows with a ``reason``: one row per question and rule it breaks."""
     reasons = F.filter(
         F.array(*[F.when(broken, F.lit(reason)) for reason, broken in question_rules().items()]),
         lambda r: r.isNotNull(),
     )
     return (
-        questions.select("id", F.explode(reasons).alias("reason"))
-        .distinct()
-        .orderBy("id", "reason")
+        questions.where(~question_is_valid())
+        .select(*questions.columns, F.explode(reasons).alias("reason"))
+        .dropDuplicates(["id", "reason"])
     )
 
 
+def question_quarantine(questions: DataFrame) -> DataFrame:
+    """One row per distinct (id, reason) for every rule a question row breaks."""
+    return rejected_questions(questions).select("id", "reason").orderBy("id", "reason")
+
+
 def clean_questions(questions: DataFrame) -> DataFrame:
     """Valid rows, one per id, all columns unchanged (copies are verbatim, so any one)."""
     return questions.where(question_is_valid()).dropDuplicates(["id"])

@@ -2,12 +2,13 @@
 
 Questions posted late in the latest year had little time to collect answers, so its raw
 rates read low.  The metric feed shows, for older questions, how far along they were at
-a given age: for each age bucket, the share of their outcome at export that had already
+a given age: for each age bucket, the share of their final outcome that had already
 been reached in feed snapshots taken at that age (a ratio estimator over the same
 questions, so it does not mix populations).  Each latest-year question's outcome is
-divided by the completion share of its own age at the export horizon (the latest
-posting time in the data), chain-ladder style, and the adjusted rate is the mean.
-Buckets without snapshots of older questions leave outcomes unadjusted; their count is reported.
+divided by the completion share of its own age when its counters were last read (in the
+feed, else at the latest posting time of the export), chain-ladder style, and the adjusted rate is the mean.
+Final outcomes are the counters once the whole feed is applied, as the feed goes on after the
+export.  Buckets without snapshots of older questions leave outcomes unadjusted; their count is reported.
 Counters can go down after a snapshot (an answer removed), so a completion share can
 exceed 1 and the adjustment can lower a rate; it is not capped.
 
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 from forumlens.functions.text import year_of
 from forumlens.operators.joins import lookup_join
 from forumlens.operators.periods import attach_one_row
-from forumlens.operators.updates import valid_updates
+from forumlens.operators.updates import latest_updates, valid_updates
 
 OUTCOMES = {"answer": "answered", "accepted": "accepted"}
 
@@ -33,7 +34,7 @@ def age_bucket(age_days):
 
 
 def completion_by_age(questions: DataFrame, updates: DataFrame, max_year: int) -> DataFrame:
-    """Per age bucket: share of the export outcome reached at that age (older questions)."""
+    """Per age bucket: share of the final outcome reached at that age (older questions)."""
     older = (
         questions.where(year_of(F.col("creation_date")) < max_year)
         .select(
@@ -72,15 +73,22 @@ def partial_year_adjusted_rates(
     questions: DataFrame, updates: DataFrame, max_year: int
 ) -> DataFrame:
     """Per outcome: latest-year questions, raw rate, age-adjusted rate and coverage."""
-    distinct_q = questions.select(
-        "id", "creation_date", "answer_count", "accepted_answer_id"
-    ).distinct()
+    counters = latest_updates(updates).select(
+        F.col("question_id").alias("id"),
+        F.col("observed_at").alias("_read_at"),
+        F.struct("answer_count", "accepted_answer_id").alias("_now"),
+    )
+    exported = questions.select("id", "creation_date", "answer_count", "accepted_answer_id").distinct()
+    current = lambda c: F.when(F.col("_now").isNull(), F.col(c)).otherwise(F.col(f"_now.{c}")).alias(c)
+    distinct_q = exported.join(counters, "id", "left").select(
+        "id", "creation_date", "_read_at", current("answer_count"), current("accepted_answer_id")
+    )
     horizon = distinct_q.agg(F.max("creation_date").alias("_horizon"))
     latest = distinct_q.where(year_of(F.col("creation_date")) == max_year)
     aged = attach_one_row(latest, horizon).select(
         (F.col("answer_count") > 0).cast("long").alias("answered"),
         F.col("accepted_answer_id").isNotNull().cast("long").alias("accepted"),
-        F.datediff(F.to_date("_horizon"), F.to_date("creation_date")).alias("age_days"),
+        F.datediff(F.to_date(F.coalesce("_read_at", "_horizon")), F.to_date("creation_date")).alias("age_days"),
     ).withColumn("bucket", age_bucket(F.col("age_days")))
     completion = completion_by_age(distinct_q, updates, max_year)
     joined = aged.join(F.broadcast(completion), "bucket", "left")

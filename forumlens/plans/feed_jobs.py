@@ -19,14 +19,14 @@ from forumlens.plans.tag_jobs import TAG_COLUMNS
 
 
 def run_ingest_questions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Load the export into a clean table; invalid rows go to a quarantine table.
+    """Load the export into a clean table; whole invalid rows go to a quarantine table.
 
     The clean table is written sorted by posting time within each file, so that the
     Parquet row groups of one year are few and a year filter skips the rest.
     """
     t = Tables(spark, tables_dir)
     raw = t.questions
-    store_table(integrity.question_quarantine(raw), t.path("question_quarantine"))
+    store_table(integrity.rejected_questions(raw), t.path("question_quarantine"))
     clean = integrity.clean_questions(raw).sortWithinPartitions("creation_date", "id")
     return store_table(clean, t.path("questions_clean"), schemas.QUESTIONS)
 

@@ -1,80 +1,77 @@
 """Streams over the question metric feed.
 
-``ingest_updates``: valid rows, with exact redeliveries dropped by a streaming
-deduplication whose state is kept for 30 days of event time (``observed_at``), are
-appended to the observation table through Spark's file sink, which commits each
-micro-batch exactly once through its own log.  The watermark runs on ``event_time``, the
-zoned form of ``observed_at`` built from epoch microseconds (streaming watermarks need a
-zoned timestamp; this conversion does not depend on the session time zone).  Invalid rows go to a quarantine table
-by a second query over the same files.
+``ingest_updates``: each micro-batch appends its valid rows to the observation table, but
+for redeliveries of rows that the table already holds.  A row may arrive at any time: none
+is dropped for being late.  Invalid rows go to a quarantine table by a second query over the
+same files.
 
 ``current_metrics``: each micro-batch keeps, per question, its best row of the batch
 and appends it to a change table partitioned by batch (idempotent on replay).  The
 current table is read by taking each question's latest row over the changes (merge on
 read): a write costs the size of the batch, not of the table, and a row that arrives
-late wins only if its ``observed_at`` is the latest.
+late wins only if its ``observed_at`` is the latest.  Copies of a row change nothing.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from forumlens import schemas
-from forumlens.functions.time import as_instant
 from forumlens.operators.updates import SNAPSHOT, update_is_valid, update_quarantine
 from forumlens.session import job_path
 from forumlens.sources.tables import table_path
 from forumlens.streaming.sources import drain, table_stream, write_batch_partition
 
-LATENESS = "30 days"
 ROW_KEY = ["question_id", "observed_at", "ingested_at"]
 FEED_COLUMNS = [f.name for f in schemas.QUESTION_UPDATES.fields]
 CURRENT_COLUMNS = ["question_id", *SNAPSHOT]
 
 
-def _deduplicated(feed: DataFrame) -> DataFrame:
-    """Valid rows with redeliveries dropped; dedup state kept for 30 days of event time."""
+def _quarantine_stream(feed: DataFrame, target: str) -> StreamingQuery:
     return (
-        feed.where(update_is_valid())
-        .withColumn("event_time", as_instant(F.col("observed_at")))
-        .withWatermark("event_time", LATENESS)
-        .dropDuplicates([*ROW_KEY, "event_time"])
-        .drop("event_time")
+        update_quarantine(feed)
+        .writeStream.format("parquet")
+        .option("checkpointLocation", f"{target}/_checkpoints/quarantine")
+        .outputMode("append")
+        .trigger(availableNow=True)
+        .start(f"{target}/quarantine")
     )
 
 
 def ingest_updates(spark: SparkSession, source: str, target: str) -> None:
     """Append the distinct valid feed rows of ``source`` to ``target``/observations."""
     feed = table_stream(spark, source, schemas.QUESTION_UPDATES)
-    clean = _deduplicated(feed)
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.where(update_is_valid()).dropDuplicates(ROW_KEY)
+        if batch_id > 0:
+            schema = T.StructType([*schemas.QUESTION_UPDATES.fields, T.StructField("batch_id", T.LongType())])
+            stored = batch.sparkSession.read.schema(schema).parquet(f"{target}/observations")
+            rows = rows.join(stored.where(F.col("batch_id") < batch_id).select(*ROW_KEY), ROW_KEY, "left_anti")
+        write_batch_partition(rows.select(*FEED_COLUMNS), f"{target}/observations", batch_id, [])
+
     observations = (
-        clean.writeStream.format("parquet")
+        feed.writeStream.foreachBatch(append)
         .option("checkpointLocation", f"{target}/_checkpoints/observations")
-        .outputMode("append")
         .trigger(availableNow=True)
-        .start(f"{target}/observations")
-    )
-    quarantine = (
-        update_quarantine(feed)
-        .writeStream.format("parquet")
-        .option("checkpointLocation", f"{target}/_checkpoints/quarantine")
-        .outputMode("append")
-        .trigger(availableNow=True)
-        .start(f"{target}/quarantine")
+        .start()
     )
+    quarantine = _quarantine_stream(feed, target)
     drain(observations)
     drain(quarantine)
 
 
 def read_observations(spark: SparkSession, target: str) -> DataFrame:
-    return spark.read.schema(schemas.QUESTION_UPDATES).parquet(f"{target}/observations")
+    return spark.read.schema(schemas.QUESTION_UPDATES).parquet(f"{target}/observations").select(*FEED_COLUMNS)
 
 
 def run_ingest_question_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
     target = job_path(spark, "ingest_question_updates", tables_dir)
     ingest_updates(spark, table_path(tables_dir, "question_updates"), target)
-    return read_observations(spark, target).select(*FEED_COLUMNS)
+    return read_observations(spark, target)
 
 
 def _best_per_question(rows: DataFrame) -> DataFrame:
@@ -85,9 +82,12 @@ def _best_per_question(rows: DataFrame) -> DataFrame:
 
 
 def stream_current_metrics(spark: SparkSession, source: str, target: str) -> None:
-    """Upsert the latest valid counters per question from ``source`` into ``target``."""
+    """Upsert the latest valid counters per question from ``source`` into ``target``.
+
+    Invalid rows are set aside in ``target``/quarantine.
+    """
     feed = table_stream(spark, source, schemas.QUESTION_UPDATES)
-    valid = _deduplicated(feed)
+    valid = feed.where(update_is_valid())
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         write_batch_partition(_best_per_question(batch), f"{target}/changes", batch_id, [])
@@ -98,7 +98,9 @@ def stream_current_metrics(spark: SparkSession, source: str, target: str) -> Non
         .trigger(availableNow=True)
         .start()
     )
+    quarantine = _quarantine_stream(feed, target)
     drain(query)
+    drain(quarantine)
 
 
 def read_current_metrics(spark: SparkSession, target: str) -> DataFrame:

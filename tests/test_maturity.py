@@ -19,6 +19,11 @@ def _brute_force(tables_dir: str) -> dict:
     valid = u[u["observed_at"].notna()]
     for c in ("answer_count", "comment_count", "view_count", "favorite_count"):
         valid = valid[~(valid[c] < 0)]
+    last = valid.sort_values(["observed_at", "ingested_at"]).drop_duplicates("question_id", keep="last").set_index("question_id")
+    fed = q["id"].isin(last.index)
+    for c in ("answer_count", "accepted_answer_id"):
+        q[c] = q["id"].map(last[c]).where(fed, q[c])
+    q["read_at"] = q["id"].map(last["observed_at"]).fillna(horizon)
     ref = q[q["creation_date"].dt.year < max_year].copy()
     ref["answered_final"] = (ref["answer_count"].fillna(0) > 0).astype(int)
     ref["accepted_final"] = ref["accepted_answer_id"].notna().astype(int)
@@ -32,7 +37,7 @@ def _brute_force(tables_dir: str) -> dict:
     latest["answered"] = (latest["answer_count"] > 0).astype(float)
     latest.loc[latest["answer_count"].isna(), "answered"] = np.nan
     latest["accepted"] = latest["accepted_answer_id"].notna().astype(float)
-    latest_age = (horizon.normalize() - latest["creation_date"].dt.normalize()).dt.days
+    latest_age = (latest["read_at"].dt.normalize() - latest["creation_date"].dt.normalize()).dt.days
     latest["bucket"] = np.floor(np.log2(np.maximum(latest_age, 0) + 1)).astype(int)
     out = {}
     for name, v in (("answer", "answered"), ("accepted", "accepted")):

@@ -46,6 +46,8 @@ def test_csv_round_trip_keeps_labels_nulls_and_doubles(spark):
         ("has_code", None, 2, None, 0.1 + 0.2),
         ("score", "4: 4+", 1, 1.0, 0.0),
     ]
+    labels = ["", " ", " python", "py ", ' + "x"', '"', '""', "a,b", "two\nlines", "two\r\nlines", "\\", "null", "é\u00a0"]
+    rows += [(label, label, 1, 0.5, None) for label in labels]
     df = spark.createDataFrame(rows, schemas.FEATURE_BREAKDOWNS)
     path = os.path.join(tempfile.mkdtemp(prefix="forumlens-csv-"), "report")
     write_report_csv(df.orderBy("dimension", "bucket"), path)

@@ -56,6 +56,21 @@ def test_current_metrics_restart(spark, odd, scratch):
     assert_same_rows(got.columns, [tuple(r) for r in got.collect()], exp.columns, [tuple(r) for r in exp.collect()])
 
 
+def test_rows_of_any_age_count(spark, odd, scratch):
+    """The newest delivery comes first: older rows still reach both tables."""
+    feed = spark.read.schema(schemas.QUESTION_UPDATES).parquet(f"{odd}/question_updates.parquet")
+    inbox, target = os.path.join(scratch, "inbox"), os.path.join(scratch, "out")
+    os.makedirs(inbox)
+    for name, part in zip("abc", reversed(_deliveries(feed, 3)), strict=True):
+        _drop_file(part, inbox, name)
+        feed_stream.stream_current_metrics(spark, inbox, target)
+        feed_stream.ingest_updates(spark, inbox, target + "-all")
+    assert sorted(feed_stream.read_current_metrics(spark, target).collect(), key=str) == sorted(updates.current_metrics(feed).collect(), key=str)
+    stored = feed_stream.read_observations(spark, target + "-all")
+    assert stored.count() == updates.valid_updates(feed).distinct().count()
+    assert spark.read.parquet(f"{target}/quarantine").count() == feed.where(~updates.update_is_valid()).count()
+
+
 def test_ingest_updates_restart(spark, odd, scratch):
     feed = spark.read.schema(schemas.QUESTION_UPDATES).parquet(f"{odd}/question_updates.parquet")
     inbox = os.path.join(scratch, "inbox")

@@ -3,7 +3,9 @@
 Each tree halves the directions of all vectors again and again, level by level, by their
 projection on a random vector.  A query walks all trees through one priority queue: the
 branch that lies closest to the query comes next, whichever tree it is in, until the leaves
-reached hold enough rows.  The rows in them are then scored exactly.
+reached hold enough rows.  The rows in them are then scored exactly.  How many rows are enough
+depends on the table: some trial queries are compared with every row, and all queries then
+search as far as the trials had to for nearly all of their true neighbours.
 
 Hyperplanes are fitted on a bounded sample; every row is indexed.  Rows meet queries leaf by
 leaf, and a leaf with many rows is split into blocks, so no task grows with the table.  Of
@@ -16,17 +18,21 @@ from __future__ import annotations
 import heapq
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import takewhile
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 SAMPLE_ROWS = 20_000
 TREES = 4
 LEAF_ROWS = 512
-SEARCH_ROWS = 40_000
+SEARCH_ROWS = 40_000  # at least
+TRIAL_QUERIES = 200
+TRIAL_RECALL = 0.95  # so that all queries together stay above 0.9
 BLOCK_ROWS = 4096
 
 
@@ -67,13 +73,13 @@ class Forest:
             found[:, tree] = node - self.cuts.shape[1]
         return found
 
-    def search(self, vector: np.ndarray, search_rows: int) -> list[tuple[int, int]]:
-        """(tree, leaf) in order of closeness, until they hold ``search_rows`` rows in all."""
+    def walk(self, vector: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """(tree, leaf, rows in the leaves before) of all leaves with rows, in order of closeness."""
         sides = self.directions @ vector
         first_leaf = self.cuts.shape[1]
         queue = [(0.0, tree, 1, 0) for tree in range(len(self.cuts))]
-        found, rows = [], 0
-        while queue and rows < search_rows:
+        rows = 0
+        while queue:
             far, tree, node, level = heapq.heappop(queue)
             while node < first_leaf:
                 gap = sides[tree, level] - self.cuts[tree, node]
@@ -81,9 +87,21 @@ class Forest:
                 heapq.heappush(queue, (far + gap * gap, tree, 2 * node + (gap <= 0), level))
                 node = 2 * node + (gap > 0)
             if here := int(self.rows[tree, node - first_leaf]):
-                found.append((tree, node - first_leaf))
+                yield tree, node - first_leaf, rows
                 rows += here
-        return found
+
+    def search(self, vector: np.ndarray, search_rows: int) -> list[tuple[int, int]]:
+        """(tree, leaf) in order of closeness, until they hold ``search_rows`` rows in all."""
+        return [(tree, leaf) for tree, leaf, _ in takewhile(lambda step: step[2] < search_rows, self.walk(vector))]
+
+    def rows_needed(self, vector: np.ndarray, leaves: np.ndarray) -> np.ndarray:
+        """The least ``search_rows`` that reaches each of some rows, given their leaves (rows x trees)."""
+        needed = np.zeros(len(leaves), dtype=np.int64)
+        for tree, leaf, before in self.walk(vector):
+            needed[(needed == 0) & (leaves[:, tree] == leaf)] = before + 1
+            if needed.all():
+                break
+        return needed
 
 
 def usable(vector: str) -> Column:
@@ -101,6 +119,41 @@ def _directions(vectors: np.ndarray) -> np.ndarray:
     return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
 
 
+def rows_to_search(placed: DataFrame, asked: DataFrame, forest: Broadcast, count: int) -> int:
+    """The ``search_rows`` with which trial queries find ``TRIAL_RECALL`` of their ``count`` nearest.
+
+    ``placed`` has vec_id, v and leaves of all indexed rows, ``asked`` vec_id and v of the queries.
+    Every row is compared with the trial queries, so the figure holds for this table.
+    """
+    trials = asked.orderBy(F.xxhash64("vec_id"), "vec_id").limit(TRIAL_QUERIES).select("vec_id", "v").toPandas()
+    if trials.empty:
+        return 0
+    own, directions = trials["vec_id"].to_numpy(), _directions(_matrix(trials["v"]))
+
+    def nearest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        best, leaves = np.full((len(own), count), -np.inf), np.zeros((len(own), count, len(forest.value.cuts)), dtype=np.int64)
+        for batch in batches:
+            if batch.num_rows:
+                close = directions @ _directions(_matrix(batch["v"].to_pylist())).T
+                close[own[:, None] == batch["vec_id"].to_numpy()] = -np.inf
+                top = np.argsort(-close, axis=1)[:, :count]
+                best = np.hstack([best, np.take_along_axis(close, top, axis=1)])
+                leaves = np.hstack([leaves, np.array(batch["leaves"].to_pylist())[top]])
+                top = np.argsort(-best, axis=1)[:, :count]
+                best, leaves = np.take_along_axis(best, top, axis=1), np.take_along_axis(leaves, top[:, :, None], axis=1)
+        trial, place = np.nonzero(best > -np.inf)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(trial), pa.array(best[trial, place]), pa.array(leaves[trial, place].tolist(), pa.list_(pa.int64()))], names=["trial", "score", "leaves"]
+        )
+
+    def needed(found: pd.DataFrame) -> pd.DataFrame:
+        found = found.nlargest(count, "score")
+        return pd.DataFrame({"needed": forest.value.rows_needed(directions[found["trial"].iloc[0]], np.stack(found["leaves"]))})
+
+    found = placed.mapInArrow(nearest, "trial long, score double, leaves array<long>").groupBy("trial").applyInPandas(needed, "needed long").toPandas()
+    return int(found["needed"].quantile(TRIAL_RECALL, interpolation="higher")) if len(found) else 0
+
+
 def nearest_vectors(
     vectors: DataFrame, queries: Column, count: int = 5, trees: int = TREES, leaf_rows: int = LEAF_ROWS, search_rows: int = SEARCH_ROWS
 ) -> DataFrame:
@@ -110,7 +163,8 @@ def nearest_vectors(
     cosine in double precision; equal scores go to the smaller id.  Vectors that are null,
     empty or zero, or hold null or non-finite numbers, take no part, nor do rows without an
     id; vectors of another length than most are left out as well.  A table of up to
-    ``search_rows / trees`` rows is searched in full.
+    ``search_rows / trees`` rows is searched in full; in larger ones each query searches
+    ``search_rows`` rows or as many more as it takes to find over nine tenths of the nearest.
     """
     spark = vectors.sparkSession
     valid = vectors.where(usable("embedding") & F.col("vec_id").isNotNull()).select("vec_id", F.col("embedding").cast("array<double>").alias("v"))
@@ -131,11 +185,14 @@ def nearest_vectors(
                 leaves = planned.value.leaves(_directions(_matrix(batch["v"].to_pylist())))
                 yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(leaves.tolist(), type=pa.list_(pa.int64()))], names=["vec_id", "v", "leaves"])
 
-    placed = indexed.mapInArrow(place, "vec_id long, v array<double>, leaves array<long>").select("vec_id", "v", F.posexplode("leaves").alias("tree", "leaf"))
+    in_trees = indexed.mapInArrow(place, "vec_id long, v array<double>, leaves array<long>")
+    placed = in_trees.select("vec_id", "v", F.posexplode("leaves").alias("tree", "leaf"))
     forest.rows = np.zeros((trees, forest.cuts.shape[1]), dtype=np.int64)
     for r in placed.groupBy("tree", "leaf").count().toLocalIterator():
         forest.rows[r["tree"], r["leaf"]] = r["count"]
     filled = spark.sparkContext.broadcast(forest)
+    if forest.rows.sum() > search_rows:
+        search_rows = max(search_rows, rows_to_search(in_trees, valid.where(queries), filled, count))
     visit_type = "query_id long, q array<double>, tree int, leaf long, block int"
 
     def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

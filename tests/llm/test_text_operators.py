@@ -152,6 +152,16 @@ def test_vector_forest_recall(spark):
     assert len(right & {(r["query_id"], r["vec_id"]) for r in found}) >= 0.9 * len(right)
 
 
+def test_vector_forest_searches_further_where_needed(spark):
+    """Vectors without any clusters: a small share of the leaves holds few of the nearest."""
+    vectors = np.random.default_rng(9).standard_normal((6000, 24))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<float>")
+    found = vector_forest.nearest_vectors(table, F.col("vec_id") % 20 == 0, leaf_rows=64, search_rows=500).collect()
+    v = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    right = {(q, int(i)) for q in range(0, 6000, 20) for i in np.argsort(-(v @ v[q]))[1:6]}
+    assert len(right & {(r["query_id"], r["vec_id"]) for r in found}) >= 0.9 * len(right)
+
+
 def slow_fingerprint(text):
     words = WORD.findall("".join(chr(ord(c) + 32) if "A" <= c <= "Z" else c for c in text or ""))
     width = min(4, len(words))

@@ -1,11 +1,11 @@
 """Log probabilities of whole texts from n-gram counts held in a log-frequency Bloom filter.
 
-Words, pairs and triples are counted over all training texts; every word is kept, and pairs
-and triples that occur more than once.  A count is stored as its level on a logarithmic scale: an n-gram of level q is put into the
+Words, pairs and triples are counted over all training texts, and all are kept, also those that
+occur once: a text with a single copy among them is known by these.  A count is stored as its level on a logarithmic scale: an n-gram of level q is put into the
 filter q times, once with each of the numbers 1 to q.  To read a level, the filter is probed
-with 1, 2, ... until it says no.  The filter is built in segments, each by one task, and goes
-to the workers in parts of bounded size; with more than one part the texts meet one after
-the other.
+with 1, 2, ... until it says no.  The task that adds up a range of hashes also builds the
+segments of the filter for it, so single n-grams are never stored.  The filter goes to the
+workers in parts of bounded size; with more than one part the texts meet one after the other.
 
 A word's probability mixes the counts of the word and of the pair and triple it ends.
 An n-gram counts as the least its level allows and a context as the most, so that, but for
@@ -36,11 +36,11 @@ from forumlens.session import ensure_checkpoint_dir
 START, END = xxhash.xxh64_digest(b"\n\n"), xxhash.xxh64_digest(b"\n")
 WORD, PAIR, TRIPLE = 1, 2, 3  # the two lowest bits of an n-gram's hash
 
-SEGMENT_BITS = 1 << 23
+SEGMENT_BITS = 1 << 20
 BITS_PER_ENTRY = 8
 PROBES = 5
-PART_SEGMENTS = 80  # segments of 1 MiB sent to the workers at once
-FETCH_SEGMENTS = 16
+PART_SEGMENTS = 640  # segments of 128 KiB sent to the workers at once
+FETCH_SEGMENTS = 128
 LEVEL_RATIO = 1.6
 FREQUENT_WORDS = 200_000
 MEMO_WORDS = 300_000
@@ -111,15 +111,15 @@ class Grams:
         return np.stack([self.words, self.pairs, self.triples])
 
 
-def count_grams(docs: DataFrame, text: str = "text", least_count: int = 2) -> DataFrame:
-    """How often each word occurs in all texts, and each pair and triple of at least ``least_count``.
+def count_grams(docs: DataFrame, ranges: int, text: str = "text", least_count: int = 1) -> DataFrame:
+    """How often each word occurs in all texts, and a filter of all words and of the pairs and triples of at least ``least_count``.
 
-    Gives (gram long, n long, level int).  Most n-grams occur once, so they travel packed: each task sends
-    a range of hashes as sorted differences, whose leading bytes are zero and compress away.
+    Gives (range int, gram long, n long, segment int, bits binary): a row for each word, without
+    the last two, and one for each segment of a range, without gram and n.  Most n-grams occur
+    once, so they travel packed: each task sends a range of hashes as sorted differences, whose
+    leading bytes are zero and compress away.
     """
-    size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
-    ranges = 1 + size // RANGE_BYTES
-    bounds = np.array([(r << 64) // ranges for r in range(1, ranges)], dtype=np.uint64)
+    bounds = np.array([-(-(r << 32) // ranges) << 32 for r in range(1, ranges)], dtype=np.uint64)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, held, size = _WordHashes(), [], 0
@@ -156,10 +156,20 @@ def count_grams(docs: DataFrame, text: str = "text", least_count: int = 2) -> Da
         first = np.flatnonzero(np.diff(grams, prepend=~grams[0]))
         grams, counts = grams[first], np.add.reduceat(counts, first).astype(np.int64)
         levels = np.where(grams & np.uint64(3) == WORD, np.searchsorted(word_floors, counts, "right"), np.searchsorted(floors, counts, "right")) - 1
-        kept = levels > 0
-        return pa.table({"gram": grams[kept].view(np.int64), "n": counts[kept], "level": levels[kept].astype(np.int32)})
-
-    return docs.select(text).mapInArrow(count, "range int, grams binary, counts binary").groupBy("range").applyInArrow(add_up, "gram long, n long, level int")
+        segments = max(1, -(-int(levels.sum()) * BITS_PER_ENTRY // SEGMENT_BITS))
+        segment = _segment_of(grams, segments)
+        bits = [build_segment(grams[segment == k], levels[segment == k]) for k in range(segments)]
+        word = grams & np.uint64(3) == WORD
+        columns = {
+            "gram": [*grams[word].view(np.int64).tolist(), *[None] * segments], "n": [*counts[word].tolist(), *[None] * segments],
+            "segment": [*[None] * int(word.sum()), *range(segments)], "bits": [*[None] * int(word.sum()), *bits],
+        }
+        types = {"gram": pa.int64(), "n": pa.int64(), "segment": pa.int32(), "bits": pa.binary()}
+        number = pa.array(np.full(len(columns["n"]), rows["range"][0].as_py(), dtype=np.int32))
+        return pa.table({"range": number} | {name: pa.array(values, types[name]) for name, values in columns.items()})
+
+    packed_grams = docs.select(text).mapInArrow(count, "range int, grams binary, counts binary")
+    return packed_grams.groupBy("range").applyInArrow(add_up, "range int, gram long, n long, segment int, bits binary")
 
 
 def _by_byte(x: np.ndarray) -> bytes:
@@ -177,8 +187,9 @@ def _walk(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return (mixed & np.uint64(SEGMENT_BITS - 1)).astype(np.int64), (mixed >> np.uint64(33)).astype(np.int64) | 1
 
 
-def _segment_of(grams: np.ndarray, segments: int) -> np.ndarray:
-    return ((grams >> np.uint64(2)) % np.uint64(segments)).astype(np.int64)
+def _segment_of(grams: np.ndarray, segments: int | np.ndarray) -> np.ndarray:
+    """The segment of each n-gram among those of its range."""
+    return (grams >> np.uint64(2)).astype(np.int64) % segments
 
 
 def build_segment(grams: np.ndarray, levels: np.ndarray) -> bytes:
@@ -195,16 +206,18 @@ def build_segment(grams: np.ndarray, levels: np.ndarray) -> bytes:
 
 @dataclass
 class FilterPart:
-    """Neighbouring segments of a filter that has ``segments`` of them in all."""
+    """Neighbouring segments of a filter that has ``segments`` of them for each range of hashes."""
 
     first: int
-    segments: int
+    segments: int | np.ndarray  # a number if there is a single range
     bits: np.ndarray  # segments held x bytes
 
     def levels(self, grams: np.ndarray) -> np.ndarray:
         """The level of each n-gram; 0 for those absent or stored in another part."""
         found = np.zeros(len(grams), dtype=np.uint8)
-        segment = _segment_of(grams, self.segments) - self.first
+        counts = np.atleast_1d(self.segments)
+        place = ((grams >> np.uint64(32)) * np.uint64(len(counts)) >> np.uint64(32)).astype(np.int64)
+        segment = _segment_of(grams, counts[place]) + (np.cumsum(counts) - counts)[place] - self.first
         open_rows = np.flatnonzero((segment >= 0) & (segment < len(self.bits)) & (grams != 0))
         start, step = _walk(grams[open_rows])
         base, flat = segment[open_rows] * SEGMENT_BITS, self.bits.reshape(-1)
@@ -244,47 +257,52 @@ class LanguageModel:
 
     words: WordCounts
     word_table: DataFrame  # gram, n of every word
-    filter_table: DataFrame  # segment, bits
-    segments: int
+    filter_table: DataFrame  # range, segment within it, bits
+    range_segments: np.ndarray  # how many each range has
+
+    @property
+    def segments(self) -> int:
+        return int(self.range_segments.sum())
 
     def parts(self, part_segments: int = PART_SEGMENTS) -> Iterator[FilterPart]:
         """The filter in parts of at most ``part_segments`` segments."""
+        ends = np.cumsum(self.range_segments)
+        begins = ends - self.range_segments
         for first in range(0, self.segments, part_segments):
             bits = np.zeros((min(part_segments, self.segments - first), SEGMENT_BITS // 8), dtype=np.uint8)
             for few in range(first, first + len(bits), FETCH_SEGMENTS):
-                wanted = F.col("segment").between(few, min(few + FETCH_SEGMENTS, first + len(bits)) - 1)
-                for row in self.filter_table.where(wanted).collect():
-                    bits[row["segment"] - first] = np.frombuffer(row["bits"], dtype=np.uint8)
-            yield FilterPart(first, self.segments, bits)
+                last = min(few + FETCH_SEGMENTS, first + len(bits)) - 1
+                low, high = (int(r) for r in np.searchsorted(ends, [few, last], "right"))
+                place = F.struct("range", "segment")
+                from_few = place >= F.struct(F.lit(low), F.lit(few - int(begins[low])))
+                to_last = place <= F.struct(F.lit(high), F.lit(last - int(begins[high])))
+                for row in self.filter_table.where(F.col("range").between(low, high) & from_few & to_last).collect():
+                    bits[begins[row["range"]] + row["segment"] - first] = np.frombuffer(row["bits"], dtype=np.uint8)
+            yield FilterPart(first, self.range_segments, bits)
 
 
-def fit_language_model(docs: DataFrame, text: str = "text", frequent_words: int = FREQUENT_WORDS, least_count: int = 2) -> LanguageModel:
+def fit_language_model(docs: DataFrame, text: str = "text", frequent_words: int = FREQUENT_WORDS, least_count: int = 1) -> LanguageModel:
     """Count all n-grams of ``docs``; null and empty texts count as an end token alone.
 
     The model knows every word, and the pairs and triples that occur ``least_count`` times.
     The counts are stored in the session's shared folder.
     """
     folder = f"{ensure_checkpoint_dir(docs.sparkSession)}/forumlens/ngrams/{uuid.uuid4().hex}"
-    count_grams(docs, text, least_count).write.parquet(folder)
+    size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
+    ranges = 1 + size // RANGE_BYTES
+    count_grams(docs, ranges, text, least_count).write.parquet(folder)
     counts = docs.sparkSession.read.parquet(folder)
-    is_word = F.col("gram").bitwiseAND(3) == WORD
-    totals = counts.agg(
-        F.sum(F.when(is_word, F.col("n"))).alias("tokens"), F.count_if(is_word).alias("different"), F.sum("level").alias("entries")
-    ).first()
-    segments = max(1, -(-(totals["entries"] or 0) * BITS_PER_ENTRY // SEGMENT_BITS))
-
-    def build(rows: pa.Table) -> pa.Table:
-        bits = build_segment(rows["gram"].to_numpy().view(np.uint64), rows["level"].to_numpy())
-        return pa.table({"segment": rows["segment"][:1].cast(pa.int32()), "bits": pa.array([bits], pa.binary())})
-
-    segment = F.pmod(F.shiftrightunsigned("gram", 2), F.lit(segments)).cast("int")
-    filter_table = counts.select(segment.alias("segment"), "gram", "level").groupBy("segment").applyInArrow(build, "segment int, bits binary").checkpoint()
-    words = counts.where(is_word)
+    words = counts.where("gram IS NOT NULL").select("gram", "n")
+    filter_table = counts.where("bits IS NOT NULL").select("range", "segment", "bits")
+    totals = words.agg(F.sum("n").alias("tokens"), F.count("*").alias("different")).first()
+    range_segments = np.ones(ranges, dtype=np.int64)
+    for row in counts.where("segment IS NOT NULL").groupBy("range").agg(F.max("segment").alias("last")).collect():
+        range_segments[row["range"]] = row["last"] + 1
     top = words.orderBy(F.desc("n"), "gram").limit(frequent_words).toArrow()
     grams = top["gram"].to_numpy().view(np.uint64)
     order = np.argsort(grams)
     frequent = WordCounts(grams[order], top["n"].to_numpy()[order], totals["tokens"] or 0, totals["different"], np.stack([level_floors(1), level_floors(least_count), level_floors(least_count)]))
-    return LanguageModel(frequent, words, filter_table, segments)
+    return LanguageModel(frequent, words, filter_table, range_segments)
 
 
 def log_probabilities(levels: np.ndarray, word_counts: np.ndarray, known: WordCounts) -> np.ndarray:

@@ -298,6 +298,17 @@ def test_text_likelihood_counts_are_exact(docs, frequent_words):
     assert found[5]["score"] > found[5]["base_score"]  # its copy was learnt from
 
 
+@pytest.mark.parametrize("range_bytes", [1 << 20, 2000])
+def test_text_likelihood_knows_a_single_copy(spark, monkeypatch, range_bytes):
+    monkeypatch.setattr(language_model, "RANGE_BYTES", range_bytes)
+    rng = np.random.default_rng(10)
+    rows = [[f"w{i}" for i in rng.integers(0, 300, size=60)] for _ in range(40)]
+    model = language_model.fit_language_model(spark.createDataFrame([(i, " ".join(r)) for i, r in enumerate(rows)], "doc_id long, text string"))
+    asked = spark.createDataFrame([(0, " ".join(rows[7])), (1, " ".join(sorted(rows[7])))], "doc_id long, text string")
+    found = by_id(language_model.score_texts(asked, model, part_segments=3))
+    assert found[0]["score"] > 0.5 * found[1]["score"]  # the same words in another order
+
+
 def test_text_likelihood_is_the_same_in_parts(docs, monkeypatch):
     monkeypatch.setattr(language_model, "BITS_PER_ENTRY", 200_000)
     model = language_model.fit_language_model(docs)

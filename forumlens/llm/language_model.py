@@ -37,11 +37,11 @@ START, END = xxhash.xxh64_digest(b"\n\n"), xxhash.xxh64_digest(b"\n")
 WORD, PAIR, TRIPLE = 1, 2, 3  # the two lowest bits of an n-gram's hash
 
 SEGMENT_BITS = 1 << 20
-BITS_PER_ENTRY = 8
-PROBES = 5
+BITS_PER_ENTRY = 10
+PROBES = 7
 PART_SEGMENTS = 640  # segments of 128 KiB sent to the workers at once
 FETCH_SEGMENTS = 128
-LEVEL_RATIO = 1.6
+LEVEL_RATIO = 1.25
 FREQUENT_WORDS = 200_000
 MEMO_WORDS = 300_000
 COUNT_GRAMS = 4_000_000

@@ -327,6 +327,19 @@ def test_filter_gives_back_levels():
     assert (part.levels(rng.integers(4, 1 << 62, size=20_000).astype(np.uint64)) == 0).mean() > 0.99
 
 
+def test_full_filter_seldom_errs():
+    rng = np.random.default_rng(11)
+    grams = rng.integers(4, 1 << 62, size=language_model.SEGMENT_BITS // language_model.BITS_PER_ENTRY).astype(np.uint64)
+    bits = language_model.build_segment(grams, np.ones(len(grams), dtype=np.int64))
+    part = language_model.FilterPart(0, 1, np.frombuffer(bits, dtype=np.uint8).reshape(1, -1))
+    assert (part.levels(rng.integers(4, 1 << 62, size=200_000).astype(np.uint64)) == 0).mean() > 0.99
+
+
+def test_levels_keep_counts_within_a_quarter():
+    floors = language_model.level_floors(1).astype(float)
+    assert (floors[2:] - 1 <= 1.25 * floors[1:-1]).all()
+
+
 def test_stages_keep_the_columns_and_their_order(spark, docs):
     table = docs.select("doc_id", "text", F.lit("en").alias("lang"), F.lit("s").alias("source"), F.coalesce(F.length("text"), F.lit(0)).cast("long").alias("n_chars"))
     folder = tempfile.mkdtemp(prefix="forumlens-stages-")

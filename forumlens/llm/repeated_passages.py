@@ -24,53 +24,51 @@ from itertools import compress
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forumlens.llm.marks import broadcast_marks, filled_slots, marked
+from forumlens.llm.word_runs import ByteSums
 from forumlens.session import ensure_checkpoint_dir
 
-# Anchors held by more documents are split further, by the whole window.
+# Anchors that occur more often are split further, by the whole window.
 CROWDED = 10_000
 SHARD_ANCHORS = 5_000
-_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
-class _WordHashes(dict):
-    """64-bit hashes of words, kept for the next time."""
 
-    def __missing__(self, word: bytes) -> int:
-        if len(self) > 1_000_000:
-            self.clear()
-        value = self[word] = xxhash.xxh64_intdigest(word)
-        return value
+class _Runs(ByteSums):
+    """Hashes of runs of words; ``words`` are joined by one space."""
 
+    def __init__(self, words: bytes):
+        data = np.frombuffer(words, dtype=np.uint8)
+        super().__init__(data)
+        spaces = np.flatnonzero(data == 32)
+        self._starts, self._ends = np.append(0, spaces + 1), np.append(spaces, len(data))
 
-_word_hashes = _WordHashes()
+    def runs(self, width: int, first: np.ndarray | slice = slice(None)) -> np.ndarray:
+        """The hashes of runs of ``width`` words, of all or of those at the places ``first``."""
+        return self.hashes(self._starts[: len(self._starts) - width + 1][first], self._ends[width - 1 :][first])
 
 
-def _runs(hashes: np.ndarray, width: int) -> np.ndarray:
-    """The hash of each run of ``width`` words."""
-    count = len(hashes) - width + 1
-    total = np.zeros(count, dtype=np.uint64)
-    for i in range(width):
-        total = total * _FACTOR + hashes[i : i + count]
-    total ^= total >> np.uint64(32)
-    return total * _FACTOR
+def _sliding_least(values: np.ndarray, width: int) -> np.ndarray:
+    """The least of each ``width`` neighbours."""
+    reach = 1
+    while 2 * reach <= width:
+        values = np.minimum(values[reach:], values[:-reach])
+        reach *= 2
+    more = width - reach
+    return np.minimum(values[more:], values[: len(values) - more]) if more else values
 
 
-class _Windows:
-    """The windows of one text: their hashes and their anchors' hashes and places."""
+class _Windows(_Runs):
+    """The windows of one text, with the hash of each one's anchor and where anchors change."""
 
     def __init__(self, words: list[bytes], window: int):
-        hashes = np.fromiter(map(_word_hashes.__getitem__, words), dtype=np.uint64, count=len(words))
+        super().__init__(b" ".join(words))
         width = (window + 1) // 2
-        runs = _runs(hashes, width)
-        choices = np.lib.stride_tricks.sliding_window_view(runs, window - width + 1)
-        self.places = choices.argmin(axis=1) + np.arange(len(choices))
-        self.anchors = runs[self.places]
-        self.hashes = _runs(hashes, window)
+        self.anchors = _sliding_least(self.runs(width), window - width + 1)
+        self.changes = np.append(True, self.anchors[1:] != self.anchors[:-1])
 
 
 def _signed(values: np.ndarray) -> pa.Array:
@@ -152,28 +150,29 @@ def _joined(parts: list[np.ndarray], kind: type) -> np.ndarray:
 
 
 def _anchor_holders(docs: DataFrame, window: int) -> DataFrame:
-    """Per anchor: its first and last document and their number."""
+    """Per anchor: its first and last document and how often it occurs."""
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             anchors, ids = [], []
             for doc_id, words in _texts(batch):
                 if len(words) >= window:
-                    anchors.append(np.unique(_Windows(words, window).anchors))
+                    windows = _Windows(words, window)
+                    anchors.append(windows.anchors[windows.changes])
                     ids.append(np.full(len(anchors[-1]), doc_id))
             yield pa.RecordBatch.from_arrays([_signed(_joined(anchors, np.uint64)), pa.array(_joined(ids, np.int64))], ["anchor", "doc_id"])
 
     found = docs.mapInArrow(emit, "anchor long, doc_id long").groupBy("anchor")
-    return found.agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.count("*").alias("documents"))
+    return found.agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.count("*").alias("occurrences"))
 
 
-def _removed(words: list[bytes], window: int, shared: np.ndarray, held: list[int] | None) -> np.ndarray:
+def _removed(words: list[bytes], window: int, shared: np.ndarray, held: np.ndarray) -> np.ndarray:
     """Which words lie in a window that an earlier document has."""
     gone = np.zeros(len(words) + 1, dtype=np.int64)
     if len(words) >= window:
         windows = _Windows(words, window)
-        own = np.array(held or [], dtype=np.int64).view(np.uint64)
-        starts = np.flatnonzero(marked(shared, windows.anchors) & ~np.isin(windows.hashes, own))
+        starts = np.flatnonzero(marked(shared, windows.anchors))
+        starts = starts[~np.isin(windows.runs(window, starts), held)]
         gone[starts] += 1
         gone[starts + window] -= 1
     return np.cumsum(gone)[:-1] > 0
@@ -189,9 +188,9 @@ def remove_repeated_passages(docs: DataFrame, text: str = "text", window: int =
     ensure_checkpoint_dir(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col(text).alias("text"))
     named = docs.where(F.col("doc_id").isNotNull())
-    shared = _anchor_holders(named, window).where(F.col("first") < F.col("last")).select("anchor", "documents").checkpoint()
+    shared = _anchor_holders(named, window).where(F.col("first") < F.col("last")).select("anchor", "occurrences").checkpoint()
     shared_marks = broadcast_marks(shared, "anchor")
-    crowded_marks = broadcast_marks(shared.where(F.col("documents") > CROWDED), "anchor", 1 << 20)
+    crowded_marks = broadcast_marks(shared.where(F.col("occurrences") > CROWDED), "anchor", 1 << 20)
     shards = 1 + filled_slots(shared_marks.value) // SHARD_ANCHORS
 
     def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -202,27 +201,31 @@ def remove_repeated_passages(docs: DataFrame, text: str = "text", window: int =
                     continue
                 windows = _Windows(words, window)
                 crowded = marked(crowded_marks.value, windows.anchors)
-                starts = np.flatnonzero(crowded | (np.diff(windows.places, prepend=-1) != 0))
+                starts = np.flatnonzero(crowded | windows.changes)
                 ends = np.append(starts[1:], len(crowded)) + window - 1
                 use = marked(shared_marks.value, windows.anchors[starts])
-                keys.append(np.where(crowded, windows.hashes, windows.anchors)[starts[use]])
+                starts, ends = starts[use], ends[use]
+                keys.append(np.where(crowded[starts], windows.runs(window, starts), windows.anchors[starts]))
                 ids.append(np.full(len(keys[-1]), doc_id))
-                found += [b" ".join(words[a:b]) for a, b in zip(starts[use].tolist(), ends[use].tolist())]
+                found += [b" ".join(words[a:b]) for a, b in zip(starts.tolist(), ends.tolist())]
             columns = [_signed(_joined(keys, np.uint64)), pa.array(found, pa.binary()), pa.array(_joined(ids, np.int64))]
             yield pa.RecordBatch.from_arrays(columns, ["key", "words", "doc_id"])
 
     def first_held(rows: pa.Table) -> pa.Table:
-        automaton, ids, held = SuffixAutomaton(), [], []
         rows = rows.sort_by([("doc_id", "ascending"), ("words", "ascending")])
-        for doc_id, joined in zip(rows["doc_id"].to_pylist(), rows["words"].to_pylist()):
+        automaton, ids, first = SuffixAutomaton(), rows["doc_id"].to_pylist(), []
+        stretches = rows["words"].to_pylist()
+        for doc_id, joined in zip(ids, stretches):
             words = joined.split(b" ")
             owners = list(automaton.first_owners(words, window))
-            first = np.array([owner is None or owner == doc_id for owner in owners])
-            held.append(_Windows(words, window).hashes[first])
-            ids.append(np.full(len(held[-1]), doc_id))
+            first += [owner is None or owner == doc_id for owner in owners]
+            first += [False] * (window - 1)  # windows that reach into the next stretch
             if None in owners:
                 automaton.add(words, doc_id)
-        return pa.table({"doc_id": _joined(ids, np.int64), "held": _signed(_joined(held, np.uint64))})
+        chosen = np.flatnonzero(first)
+        hashes = _Runs(b" ".join(stretches)).runs(window, chosen)
+        owners = np.repeat(ids, [joined.count(b" ") + 1 for joined in stretches])[chosen]
+        return pa.table({"doc_id": owners, "held": _signed(hashes)})
 
     different = named.mapInArrow(stretches, "key long, words binary, doc_id long").groupBy("key", "words").agg(F.min("doc_id").alias("doc_id"))
     dealt = different.select(F.pmod("key", F.lit(shards)).alias("shard"), "words", "doc_id")
@@ -232,8 +235,9 @@ def remove_repeated_passages(docs: DataFrame, text: str = "text", window: int =
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             kept, total, removed = [], [], []
-            for (doc_id, words), held in zip(_texts(batch), batch["held"].to_pylist()):
-                gone = _removed(words, window, shared_marks.value, held) if doc_id is not None else np.zeros(len(words), dtype=bool)
+            held = np.split(batch["held"].flatten().to_numpy().view(np.uint64), np.cumsum(batch["held"].value_lengths().fill_null(0))[:-1])
+            for (doc_id, words), own in zip(_texts(batch), held):
+                gone = _removed(words, window, shared_marks.value, own) if doc_id is not None else np.zeros(len(words), dtype=bool)
                 kept.append(b" ".join(compress(words, ~gone)).decode())
                 total.append(len(words))
                 removed.append(int(gone.sum()))

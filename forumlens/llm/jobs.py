@@ -10,7 +10,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forumlens.llm import byte_bpe, contamination, language_model, personal_data, quality_network, repeated_passages, simhash, token_attribution, training_order, vector_forest, warc
+from forumlens.llm import byte_bpe, contamination, language_model, personal_data, phrases, quality_network, repeated_passages, simhash, token_attribution, training_order, vector_forest, warc
 from forumlens.session import work_dir
 from forumlens.sources.tables import table_path
 
@@ -125,3 +125,8 @@ def run_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document without the passages of 13 words or more that an earlier one has."""
     cleaned = repeated_passages.remove_repeated_passages(read_text_table(spark, tables_dir, "documents"))
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def run_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return phrases.collocations(read_text_table(spark, tables_dir, "documents"))

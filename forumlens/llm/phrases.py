@@ -33,6 +33,8 @@ LONGEST = 5
 # Five word numbers have to fit into two 63-bit halves.
 MOST_WORDS = (1 << 25) - 1
 BLOCK_USES = 2_000_000
+# A language's phrases are ranked in so many parts first, and their best ones together.
+RANKING_SHARES = 64
 _GAP, _CUT = b" ", b"\n"
 _CHARACTERS = bytes.maketrans(
     (ascii_uppercase + "\t.,;:!?\v\f\r").encode(), ascii_lowercase.encode() + _GAP + 9 * _CUT
@@ -295,5 +297,8 @@ def collocations(docs: DataFrame, text: str = "text", lang: str = "lang", min_co
     ).select("*", F.explode(F.sequence(F.lit(1), F.col("size") - F.col("length") + 1)).alias("at"))
     covers = inner.groupBy("lang", _part(F.col("at"), F.col("length")).alias("phrase")).agg(F.max("f").alias("cover"))
     free = scored.join(covers, ["lang", "phrase"], "left").where(F.col("cover").isNull() | (F.col("cover") * 100 < F.col("f") * cover_percent))
-    best = Window.partitionBy("lang").orderBy(F.desc("cut.score"), F.desc("f"), "phrase")
-    return free.select("lang", F.row_number().over(best).cast("long").alias("rank"), "phrase", F.col("f").alias("a"), "cut.l", "cut.r", "n", "cut.score").where(F.col("rank") <= top)
+    order = F.desc("cut.score"), F.desc("f"), "phrase"
+    share = F.pmod(F.xxhash64("phrase"), F.lit(RANKING_SHARES))
+    best = Window.partitionBy("lang").orderBy(*order)
+    ahead = free.select("*", F.row_number().over(Window.partitionBy("lang", share).orderBy(*order)).alias("ahead")).where(F.col("ahead") <= top)
+    return ahead.select("lang", F.row_number().over(best).cast("long").alias("rank"), "phrase", F.col("f").alias("a"), "cut.l", "cut.r", "n", "cut.score").where(F.col("rank") <= top)

@@ -16,7 +16,7 @@ derived (``forumlens.operators.updates``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forumlens.functions import text
@@ -55,13 +55,13 @@ FEATURE_COLUMNS = [
 
 
 def question_properties(
-    questions: DataFrame, max_year: int | None = None, years: int = 1
+    questions: DataFrame, max_year: int | None = None, years: int = 1, extra: list[Column] | None = None
 ) -> DataFrame:
     """Distinct questions of the trailing ``years`` (default: the latest year), narrowed.
 
     Columns: ``id, yr, creation_date, owner_user_id``, the raw counters, and the text
     properties ``title_len, title_words, title_has_qmark, body_len, has_code,
-    has_img_or_link, num_tags``.  All are fixed-width, so deduplicating on the id is a
+    has_img_or_link, num_tags``, then ``extra`` ones.  All but those are fixed-width, so deduplicating on the id is a
     hash aggregate, and its output is partitioned by id for a merge with the feed.
     """
     rows = trailing_years(questions, years, max_year)
@@ -80,6 +80,7 @@ def question_properties(
         text.has_code(body).alias("has_code"),
         text.has_img_or_link(body).alias("has_img_or_link"),
         text.num_tags(F.col("tags")).alias("num_tags"),
+        *(extra or []),
     ).dropDuplicates(["id"])
 
 
@@ -97,11 +98,10 @@ def with_owner(properties: DataFrame, users: DataFrame) -> DataFrame:
     return lookup_join(properties, owners(users), "owner_user_id", "owner_id")
 
 
-def finish_features(joined: DataFrame, keep_year: bool = False) -> DataFrame:
-    """Derive outcomes and owner properties; columns in the published order."""
-    extra = ["yr"] if keep_year else []
+def finish_features(joined: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Derive outcomes and owner properties; ``keep`` columns, then the published ones in order."""
     return joined.select(
-        *extra,
+        *(keep or []),
         "id",
         (F.col("answer_count") > 0).alias("got_answer"),
         F.col("accepted_answer_id").isNotNull().alias("got_accepted"),
@@ -137,7 +137,7 @@ def features_by_year(
 ) -> DataFrame:
     """Feature rows of every year of the trailing window, with a ``yr`` column."""
     props = question_properties(questions, max_year, years=years)
-    return finish_features(with_owner(props, users), keep_year=True)
+    return finish_features(with_owner(props, users), keep=["yr"])
 
 
 def questions_with_owner(questions: DataFrame, users: DataFrame) -> DataFrame:

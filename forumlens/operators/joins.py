@@ -1,90 +1,23 @@
-"""Left lookup of a fact table into a dimension keyed by a unique id, safe under skew.
+"""Left lookup of a fact table into a dimension keyed by a unique id.
 
-One asker can own a large share of all questions, and many questions have no asker.
-A plain sort-merge join sends every row of one key, NULL included, to one task.  This
-join splits the fact rows three ways:
-
-* NULL keys never match, so they skip the join and get NULL dimension columns;
-* hot keys, those holding at least ``hot_share`` of the rows, are joined against a
-  broadcast of just their dimension rows: at most ``1 / hot_share`` rows, because
-  the dimension has one row per key;
-* all other rows use Spark's regular equi-join, which Catalyst plans as a broadcast
-  when its size estimate of the dimension is small and as a shuffle join otherwise.
-
-The key counts are a partial (map-side) aggregate over the key column alone, so finding
-the hot keys costs one narrow scan and a shuffle of one row per key per task.
-
-Before any of that, the dimension's exact row count is taken (a count reads no column
-data).  A dimension of at most ``max_broadcast_rows`` rows is broadcast whole: the fact
-side is then never shuffled, so its skew cannot hurt, and the split is skipped.
+One plan serves all sizes: an equi-join, which Spark turns into a broadcast where the
+dimension proves small.  One asker can own a large share of all questions, and many
+questions have no asker.  In a shuffle join Spark's adaptive execution splits such a
+partition over several tasks (``spark.sql.adaptive.skewJoin.enabled``, on by default); each
+reads the few dimension rows that it needs.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from forumlens.operators.periods import attach_one_row
-
-HOT_SHARE = 1e-4
-# Largest dimension broadcast whole; the lookups here carry a few narrow columns.
-MAX_BROADCAST_ROWS = 2_000_000
-
 
-def hot_keys(df: DataFrame, key: str, hot_share: float = HOT_SHARE) -> DataFrame:
-    """Keys (column ``_hot_key``) holding at least ``hot_share`` of the non-NULL keys."""
-    counts = df.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("_hot_key")).count()
-    total = counts.agg(F.sum("count").alias("_total"))
-    return (
-        attach_one_row(counts, total)
-        .where(F.col("count") >= F.col("_total") * F.lit(hot_share))
-        .select("_hot_key")
-    )
 
-
-def lookup_join(
-    fact: DataFrame,
-    dim: DataFrame,
-    fact_key: str,
-    dim_key: str,
-    hot_share: float = HOT_SHARE,
-    max_broadcast_rows: int | None = None,
-) -> DataFrame:
+def lookup_join(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str) -> DataFrame:
     """``fact`` left-joined to ``dim`` on ``fact_key = dim_key``; ``dim_key`` must be unique.
 
     The result has the fact's columns followed by the dimension's columns other than
     ``dim_key``, with one row per fact row.  Column names of the two sides must not
-    overlap apart from the keys.  ``max_broadcast_rows`` defaults to
-    ``MAX_BROADCAST_ROWS``.
+    overlap apart from the keys.
     """
-    dim_cols = [c for c in dim.columns if c != dim_key]
-    limit = MAX_BROADCAST_ROWS if max_broadcast_rows is None else max_broadcast_rows
-    if dim.count() <= limit:
-        small = F.broadcast(dim)
-        return fact.join(small, fact[fact_key] == small[dim_key], "left").select(
-            *[fact[c] for c in fact.columns], *[small[c] for c in dim_cols]
-        )
-    hot = hot_keys(fact, fact_key, hot_share)
-    hot_dim = dim.join(F.broadcast(hot), dim[dim_key] == hot["_hot_key"], "left_semi")
-
-    keyed = fact.where(F.col(fact_key).isNotNull())
-    flagged = keyed.join(
-        F.broadcast(hot.withColumn("_is_hot", F.lit(True))),
-        keyed[fact_key] == F.col("_hot_key"),
-        "left",
-    ).drop("_hot_key")
-
-    hot_rows = flagged.where(F.col("_is_hot")).drop("_is_hot")
-    hot_joined = hot_rows.join(
-        F.broadcast(hot_dim), hot_rows[fact_key] == hot_dim[dim_key], "left"
-    ).select(*[hot_rows[c] for c in fact.columns], *[hot_dim[c] for c in dim_cols])
-
-    cold_rows = flagged.where(F.col("_is_hot").isNull()).drop("_is_hot")
-    cold_joined = cold_rows.join(dim, cold_rows[fact_key] == dim[dim_key], "left").select(
-        *[cold_rows[c] for c in fact.columns], *[dim[c] for c in dim_cols]
-    )
-
-    null_rows = fact.where(F.col(fact_key).isNull()).select(
-        *fact.columns, *[F.lit(None).cast(dim.schema[c].dataType).alias(c) for c in dim_cols]
-    )
-    return hot_joined.unionByName(cold_joined).unionByName(null_rows)
+    joined = fact.join(dim, fact[fact_key] == dim[dim_key], "left")
+    return joined.select(*[fact[c] for c in fact.columns], *[dim[c] for c in dim.columns if c != dim_key])

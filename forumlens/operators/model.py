@@ -15,12 +15,15 @@ the model itself is a handful of numbers.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forumlens.operators.ranks import running_totals
+
 # Properties of a question known when it is posted (plus its comment count).
 MODEL_FEATURES = [
     "title_len",
@@ -37,6 +40,7 @@ MODEL_FEATURES = [
 ]
 INTERCEPT = "(intercept)"
 REG = 0.001
+BACKTEST = "yr long, questions long, accepted_rate double, mean_predicted double, auc double, log_loss double, base_log_loss double"
 
 
 @dataclass(frozen=True)
@@ -116,3 +120,41 @@ def accept_probability_scores(features: DataFrame, model: AcceptModel) -> DataFr
     return numeric.select(
         "id", F.col("label").cast("boolean").alias("got_accepted"), p.alias("p_accepted")
     )
+
+
+def backtest_accept_model(features_by_year: DataFrame, years: list[int], reg: float = REG) -> DataFrame:
+    """How well the model fitted on one year's questions predicts the next year's.
+
+    One row for each of ``years`` that has, like the year before it, accepted and unaccepted
+    rows without NULL features.  ``auc`` is exact over all pairs of an accepted and an unaccepted
+    row, equal scores counting half; ``base_log_loss`` is that of the earlier year's rate.
+    """
+    usable = features_by_year.dropna(subset=["got_accepted", *MODEL_FEATURES])
+    rates = usable.groupBy("yr").agg(F.avg(F.col("got_accepted").cast("double")).alias("rate")).collect()
+    mixed = {row["yr"]: row["rate"] for row in rates if 0 < row["rate"] < 1}
+    scored = []
+    for yr in years:
+        if yr in mixed and yr - 1 in mixed:
+            fitted = fit_accept_model(usable.where(F.col("yr") == yr - 1), reg)
+            scores = accept_probability_scores(usable.where(F.col("yr") == yr), fitted)
+            scored.append(scores.select(F.lit(yr).cast("long").alias("yr"), F.lit(mixed[yr - 1]).alias("base"), "got_accepted", "p_accepted"))
+    if not scored:
+        return usable.sparkSession.createDataFrame([], BACKTEST)
+    equal = reduce(DataFrame.unionAll, scored).groupBy("yr", "base", "p_accepted").agg(
+        F.count_if("got_accepted").alias("hits"), F.count_if(~F.col("got_accepted")).alias("misses")
+    )
+    below = F.col("upto") - F.col("misses")
+    loss = lambda p: -(F.col("hits") * F.log(p) + F.col("misses") * F.log(1 - p))
+    n = F.col("questions")
+    totals = running_totals(equal, ["yr"], "p_accepted", "misses", "upto").groupBy("yr").agg(
+        F.sum(F.col("hits") + F.col("misses")).alias("questions"),
+        F.sum("hits").alias("hits"),
+        F.sum((F.col("hits") + F.col("misses")) * F.col("p_accepted")).alias("predicted"),
+        F.sum(F.col("hits") * (below + F.col("misses") / 2)).alias("won"),
+        F.sum(loss(F.col("p_accepted"))).alias("loss"),
+        F.sum(loss(F.col("base"))).alias("base_loss"),
+    )
+    return totals.select(
+        "yr", "questions", (F.col("hits") / n).alias("accepted_rate"), (F.col("predicted") / n).alias("mean_predicted"),
+        (F.col("won") / (F.col("hits").cast("double") * (n - F.col("hits")))).alias("auc"), (F.col("loss") / n).alias("log_loss"), (F.col("base_loss") / n).alias("base_log_loss"),
+    ).orderBy("yr")

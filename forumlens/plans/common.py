@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 from forumlens.operators.periods import resolve_max_year
 from forumlens.session import job_path
 from forumlens.sources import (
+    load_answers,
     load_question_updates,
     load_questions,
     load_tag_catalog,
@@ -43,6 +44,10 @@ class Tables:
     def updates(self) -> DataFrame:
         return load_question_updates(self.spark, self.dir)
 
+    @cached_property
+    def answers(self) -> DataFrame:
+        return load_answers(self.spark, self.dir)
+
     @cached_property
     def catalog(self) -> DataFrame:
         return load_tag_catalog(self.spark, self.dir)

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from forumlens import schemas
-from forumlens.operators import breakdowns, correlations, features, model, summaries
+from forumlens.operators import breakdowns, correlations, effects, features, model, summaries, terms
 from forumlens.plans.common import Tables, publish_report, store_table
 
+YEARS = 10
+
 
 def _features(t: Tables) -> DataFrame:
     return features.question_features(t.questions, t.users, t.max_year)
@@ -95,14 +98,14 @@ def run_correlation_significance(spark: SparkSession, tables_dir: str) -> DataFr
 
 def run_feature_correlations_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    by_year = features.features_by_year(t.questions, t.users, 10, t.max_year)
+    by_year = features.features_by_year(t.questions, t.users, YEARS, t.max_year)
     return correlations.feature_correlations_by_year(by_year)
 
 
 def run_feature_breakdowns_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The seven-dimension breakdown for each year of the trailing ten years."""
     t = Tables(spark, tables_dir)
-    by_year = features.features_by_year(t.questions, t.users, 10, t.max_year)
+    by_year = features.features_by_year(t.questions, t.users, YEARS, t.max_year)
     return breakdowns.feature_breakdowns_by_year(by_year)
 
 
@@ -112,22 +115,25 @@ def run_materialize_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store_table(_features(t), t.path("question_features"), schemas.QUESTION_FEATURES)
 
 
-def run_feature_reports(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
-    """Both feature reports from one stored feature table: ``body`` is scanned once."""
+def run_feature_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Both feature reports, stacked, from one stored feature table: ``body`` is read once.
+
+    Each report is also written as its own CSV.
+    """
     t = Tables(spark, tables_dir)
     stored = run_materialize_features(spark, tables_dir)
-    corr = correlations.feature_correlations(stored)
-    bd = breakdowns.feature_breakdowns(stored)
-    return {
-        "feature_correlations": publish_report(
-            t, "stored_feature_correlations", corr, schemas.FEATURE_CORRELATIONS,
-            correlations.report_order(),
-        ),
-        "feature_breakdowns": publish_report(
-            t, "stored_feature_breakdowns", bd, schemas.FEATURE_BREAKDOWNS,
-            ["dimension", "bucket"],
-        ),
-    }
+    related = publish_report(
+        t, "stored_feature_correlations", correlations.feature_correlations(stored), schemas.FEATURE_CORRELATIONS, correlations.report_order()
+    )
+    rates = publish_report(
+        t, "stored_feature_breakdowns", breakdowns.feature_breakdowns(stored), schemas.FEATURE_BREAKDOWNS, ["dimension", "bucket"]
+    )
+    nothing = lambda kind: F.lit(None).cast(kind)
+    first = related.select(
+        F.lit("correlations").alias("report"), F.col("feature").alias("item"), nothing("string").alias("bucket"), nothing("long").alias("n"),
+        F.col("corr_with_answer").alias("answer_value"), F.col("corr_with_accepted").alias("accepted_value"),
+    )
+    return first.unionAll(rates.select(F.lit("breakdowns"), "dimension", "bucket", "n", "answer_rate", "accepted_rate"))
 
 
 def run_report_csv_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -136,10 +142,32 @@ def run_report_csv_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_accept_model_coefficients(spark: SparkSession, tables_dir: str) -> DataFrame:
-    fitted = model.fit_accept_model(_features(Tables(spark, tables_dir)))
-    return fitted.coefficients(spark)
+    return model.fit_accept_model(run_materialize_features(spark, tables_dir)).coefficients(spark)
 
 
 def run_accept_probability_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    feats = _features(Tables(spark, tables_dir))
-    return model.accept_probability_scores(feats, model.fit_accept_model(feats))
+    stored = run_materialize_features(spark, tables_dir)
+    return model.accept_probability_scores(stored, model.fit_accept_model(stored))
+
+
+def run_accept_model_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The acceptance model of each year of the trailing ten, tried on the next year."""
+    t = Tables(spark, tables_dir)
+    stored = store_table(features.features_by_year(t.questions, t.users, YEARS, t.max_year), t.path("features_by_year"))
+    years = [] if t.max_year is None else list(range(t.max_year - YEARS + 2, t.max_year + 1))
+    return model.backtest_accept_model(stored, years)
+
+
+def run_adjusted_feature_effects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return effects.adjusted_feature_effects(effects.features_with_main_tag(t.questions, t.users, t.max_year))
+
+
+def run_acceptance_change_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return effects.acceptance_change_drivers(features.features_by_year(t.questions, t.users, YEARS, t.max_year))
+
+
+def run_title_term_effects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return terms.title_term_effects(t.questions, 200, 0.05, t.max_year)

@@ -16,6 +16,7 @@ from forumlens.operators import (
 from forumlens.operators.approx import approx_view_quantiles_by_year
 from forumlens.plans.common import Tables, publish_report, store_table
 from forumlens.plans.tag_jobs import TAG_COLUMNS
+from forumlens.sources.question_store import QuestionStore
 
 
 def run_ingest_questions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -42,10 +43,21 @@ def run_ingest_users(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_apply_question_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merge the latest valid counters into the question table, written as a new table."""
+    """Merge the latest valid counters into the stored question table, in place."""
     t = Tables(spark, tables_dir)
-    merged = updates.apply_question_updates(t.questions, t.updates)
-    return store_table(merged, t.path("questions_current"), schemas.QUESTIONS)
+    store = QuestionStore(spark, t.path("questions_current"))
+    store.load_questions(t.questions, validate=False)
+    store.apply_updates(t.updates)
+    return store.questions()
+
+
+def run_refresh_question_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The nightly load: clean the export, merge the feed, and account for every row."""
+    t = Tables(spark, tables_dir)
+    store = QuestionStore(spark, t.path("question_store"))
+    store.load_questions(t.questions)
+    store.apply_updates(t.updates)
+    return store.question_outcomes(t.questions).unionAll(store.update_outcomes(t.updates))
 
 
 def run_tag_report_current(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -43,6 +43,11 @@ QUESTION_UPDATES = _schema(
     "favorite_count bigint, ingested_at timestamp_ntz"
 )
 
+ANSWERS = _schema(
+    "id bigint, question_id bigint, creation_date timestamp_ntz, owner_user_id bigint, "
+    "score bigint, comment_count bigint, accepted_at timestamp_ntz"
+)
+
 TAG_CATALOG = _schema(
     "tag_id bigint, tag_name string, created_at timestamp_ntz, synonym_of string, excerpt string"
 )
@@ -51,6 +56,7 @@ INPUTS = {
     "questions": QUESTIONS,
     "users": USERS,
     "question_updates": QUESTION_UPDATES,
+    "answers": ANSWERS,
     "tag_catalog": TAG_CATALOG,
 }
 

@@ -1,6 +1,7 @@
 """Reading the forum tables and writing stored tables and reports."""
 
 from forumlens.sources.tables import (
+    load_answers,
     load_question_updates,
     load_questions,
     load_tag_catalog,
@@ -11,6 +12,7 @@ from forumlens.sources.tables import (
 from forumlens.sources.reports import read_report_csv, write_report_csv
 
 __all__ = [
+    "load_answers",
     "load_question_updates",
     "load_questions",
     "load_tag_catalog",

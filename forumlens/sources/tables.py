@@ -1,7 +1,7 @@
-"""Strict, schema-checked reads of the four forum tables.
+"""Strict, schema-checked reads of the forum tables.
 
 A table is read with its declared schema, never an inferred one.  Before the read the
-file schema (Parquet footers only, no data) is compared with the declaration: a
+schema of every file (Parquet footers only, no data) is compared with the declaration: a
 missing column or a different type raises ``SchemaMismatch``.  Extra columns are
 ignored, and because the scan carries the declared schema Catalyst still prunes it
 to the columns a query uses (``ReadSchema`` in ``explain``).
@@ -9,12 +9,18 @@ to the columns a query uses (``ReadSchema`` in ``explain``).
 
 from __future__ import annotations
 
+from multiprocessing.pool import ThreadPool
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from forumlens import schemas
 
 
+# Files whose footers are read at the same time.
+FOOTER_READERS = 16
+
+
 class SchemaMismatch(ValueError):
     """The stored table does not carry a declared column with its declared type."""
 
@@ -40,7 +46,12 @@ def check_schema(found: T.StructType, declared: T.StructType, what: str) -> None
 
 def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read Parquet at ``path`` with ``schema`` after checking the files agree with it."""
-    check_schema(spark.read.parquet(path).schema, schema, path)
+    found = spark.read.parquet(path)
+    check_schema(found.schema, schema, path)
+    files = found.inputFiles()
+    if len(files) > 1:
+        with ThreadPool(FOOTER_READERS) as pool:
+            pool.map(lambda file: check_schema(spark.read.parquet(file).schema, schema, file), files)
     return spark.read.schema(schema).parquet(path)
 
 
@@ -56,5 +67,9 @@ def load_question_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, table_path(tables_dir, "question_updates"), schemas.QUESTION_UPDATES)
 
 
+def load_answers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, table_path(tables_dir, "answers"), schemas.ANSWERS)
+
+
 def load_tag_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, table_path(tables_dir, "tag_catalog"), schemas.TAG_CATALOG)

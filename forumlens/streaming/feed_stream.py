@@ -5,11 +5,10 @@ for redeliveries of rows that the table already holds.  A row may arrive at any
 is dropped for being late.  Invalid rows go to a quarantine table by a second query over the
 same files.
 
-``current_metrics``: each micro-batch keeps, per question, its best row of the batch
-and appends it to a change table partitioned by batch (idempotent on replay).  The
-current table is read by taking each question's latest row over the changes (merge on
-read): a write costs the size of the batch, not of the table, and a row that arrives
-late wins only if its ``observed_at`` is the latest.  Copies of a row change nothing.
+``current_metrics``: each micro-batch is reduced to each question's latest row, which is merged
+into the stored metrics table, one row per question.  Only the buckets that the batch touches
+are rewritten.  A row that arrives late wins only if its ``observed_at`` is the latest, and a
+repeated row or batch changes nothing.
 """
 
 from __future__ import annotations
@@ -20,14 +19,14 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from forumlens import schemas
-from forumlens.operators.updates import SNAPSHOT, update_is_valid, update_quarantine
+from forumlens.operators.updates import latest_updates, update_is_valid, update_quarantine
 from forumlens.session import job_path
+from forumlens.sources.question_store import QuestionStore
 from forumlens.sources.tables import table_path
 from forumlens.streaming.sources import drain, table_stream, write_batch_partition
 
 ROW_KEY = ["question_id", "observed_at", "ingested_at"]
 FEED_COLUMNS = [f.name for f in schemas.QUESTION_UPDATES.fields]
-CURRENT_COLUMNS = ["question_id", *SNAPSHOT]
 
 
 def _quarantine_stream(feed: DataFrame, target: str) -> StreamingQuery:
@@ -74,26 +73,18 @@ def run_ingest_question_updates(spark: SparkSession, tables_dir: str) -> DataFra
     return read_observations(spark, target)
 
 
-def _best_per_question(rows: DataFrame) -> DataFrame:
-    best = F.max(F.struct(*[F.col(c) for c in SNAPSHOT])).alias("_best")
-    return rows.groupBy("question_id").agg(best).select(
-        "question_id", *[F.col(f"_best.{c}").alias(c) for c in SNAPSHOT]
-    )
-
-
 def stream_current_metrics(spark: SparkSession, source: str, target: str) -> None:
-    """Upsert the latest valid counters per question from ``source`` into ``target``.
+    """Upsert the latest valid counters per question from ``source`` into the store ``target``.
 
     Invalid rows are set aside in ``target``/quarantine.
     """
     feed = table_stream(spark, source, schemas.QUESTION_UPDATES)
-    valid = feed.where(update_is_valid())
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        write_batch_partition(_best_per_question(batch), f"{target}/changes", batch_id, [])
+        QuestionStore(batch.sparkSession, target).upsert_metrics(latest_updates(batch))
 
     query = (
-        valid.writeStream.foreachBatch(upsert)
+        feed.writeStream.foreachBatch(upsert)
         .option("checkpointLocation", f"{target}/_checkpoints/current")
         .trigger(availableNow=True)
         .start()
@@ -104,19 +95,8 @@ def stream_current_metrics(spark: SparkSession, source: str, target: str) -> Non
 
 
 def read_current_metrics(spark: SparkSession, target: str) -> DataFrame:
-    """The current-metrics table: each question's latest row over all changes."""
-    changes = spark.read.parquet(f"{target}/changes")
-    return _best_per_question(changes).select(
-        "question_id",
-        "observed_at",
-        "ingested_at",
-        "answer_count",
-        "accepted_answer_id",
-        "score",
-        "comment_count",
-        "view_count",
-        "favorite_count",
-    )
+    """The current-metrics table: one row per question."""
+    return QuestionStore(spark, target).metrics()
 
 
 def run_stream_current_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:

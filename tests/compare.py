@@ -37,3 +37,10 @@ def assert_same_rows(got_cols, got, exp_cols, exp, rel: float = 1e-9):
     assert len(got) == len(exp), f"{len(got)} rows, expected {len(exp)}"
     for g, e in zip(sorted(got, key=_sort_key), sorted(exp, key=_sort_key)):
         assert all(values_equal(x, y, rel) for x, y in zip(g, e)), f"{g} != {e}"
+
+
+def assert_same_groups(got: dict, want: dict, rel: float = 1e-9):
+    """Equal keys, and under each one rows of equal values."""
+    assert got.keys() == want.keys()
+    for key, row in want.items():
+        assert len(got[key]) == len(row) and all(values_equal(x, y, rel) for x, y in zip(got[key], row)), (key, got[key], row)

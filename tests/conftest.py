@@ -45,6 +45,14 @@ def sf001() -> str:
     return data_dir("sf0.01")
 
 
+@pytest.fixture(scope="session")
+def forum_dir(spark) -> str:
+    """Tables made up for the tests in which tags have several hundred questions a year."""
+    from tests.forum import write_forum
+
+    return write_forum(spark, tempfile.mkdtemp(prefix="forumlens-forum-"))
+
+
 @pytest.fixture(scope="session")
 def odd() -> str:
     """The small tables with NULLs, copies and repeated keys; sf0.01 if they are absent."""

@@ -9,6 +9,8 @@ from __future__ import annotations
 import random
 from datetime import datetime, timedelta
 
+import pyarrow.parquet as pq
+
 from forumlens import schemas
 from tests.fixtures import questions_df, users_df
 
@@ -58,3 +60,30 @@ def tables(spark, forum):
 def distinct_questions(forum) -> list[tuple]:
     """Distinct rows, with the date as a value."""
     return [(r[0], None if r[1] is None else datetime.fromisoformat(r[1]), *r[2:]) for r in {r[0]: r for r in forum[0]}.values()]
+
+
+def write_forum(spark, folder: str, size: int = 3000) -> str:
+    """The tables of a made-up forum as single Parquet files in ``folder``.
+
+    Most tags have several hundred questions in the latest year.  Some updates and a tag catalog
+    with aliases belong to it.
+    """
+    rng = random.Random(6)
+    forum = make_forum(3, size)
+    questions, users, answers = tables(spark, forum)
+    updates = []
+    for q in distinct_questions(forum)[::4]:
+        seen = END + timedelta(hours=rng.randint(-5000, 0))
+        for _ in range(rng.randint(1, 3)):
+            row = (q[0], seen, rng.randint(-1, 5), rng.choice([None, q[0]]), 1, 2, rng.randint(0, 900), None, seen + timedelta(hours=rng.randint(0, 50)))
+            updates += [row] * rng.choice([1, 1, 2])
+            seen += timedelta(hours=rng.randint(1, 90))
+    catalog = [(1, "a", END, None, None), (2, "b", END, None, None), (3, "c", END, "b", None), (4, "a.b", END, "a", "x"), (5, "hot", END, None, None)]
+    written = {
+        "questions": questions, "users": users, "answers": answers,
+        "question_updates": spark.createDataFrame(updates, schemas.QUESTION_UPDATES),
+        "tag_catalog": spark.createDataFrame(catalog, schemas.TAG_CATALOG),
+    }
+    for name, df in written.items():
+        pq.write_table(df.toArrow(), f"{folder}/{name}.parquet")
+    return folder

@@ -100,13 +100,16 @@ def test_sketches_within_bounds(spark, odd):
     con = duckdb.connect()
     con.execute(f"create view questions as select * from read_parquet('{odd}/questions.parquet')")
     exact = dict(con.execute(
-        "with q as (select distinct id, tags, owner_user_id from questions where tags is not null), "
+        "with q as (select distinct id, tags, owner_user_id from questions where tags is not null "
+        "and year(creation_date) = (select max(year(creation_date)) from questions)), "
         "t as (select distinct id, owner_user_id, unnest(string_split(tags, '|')) as label from q) "
         "select label, count(distinct owner_user_id) from t group by label having count(*) >= 5"
     ).fetchall())
     got = {r["label"]: r for r in approx.approx_distinct_askers_per_tag(q, min_questions=5, max_year=None).collect()}
+    assert got.keys() == exact.keys() and len(got) > 1
     for label, row in got.items():
         assert row["distinct_askers"] <= row["questions"]
+        assert abs(row["distinct_askers"] - exact[label]) <= 1 + 0.05 * exact[label]
     for r in approx.approx_view_quantiles_by_year(q).collect():
         values = sorted(
             v for (v,) in con.execute(
@@ -120,4 +123,3 @@ def test_sketches_within_bounds(spark, odd):
             exact_rank = next(i for i, x in enumerate(values, 1) if i >= qv * n)
             ranks = [i for i, x in enumerate(values, 1) if x == v]
             assert ranks and min(abs(i - exact_rank) for i in ranks) <= 0.01 * n + 1
-    assert exact is not None

@@ -68,13 +68,13 @@ def test_pearson_undefined_is_null(spark):
     assert _corr(single) is None
 
 
-def test_lookup_join_split_path_equals_plain_join(spark):
+def test_lookup_join_with_hot_and_missing_keys(spark):
     # One key holds a third of the rows, some keys are NULL, some are unknown.
     fact_rows = [(i, 1 if i % 3 == 0 else (None if i % 11 == 0 else i % 97)) for i in range(3000)]
     fact = spark.createDataFrame(fact_rows, "id bigint, k bigint")
     dim = spark.createDataFrame([(k, k * 10) for k in range(0, 90)], "dk bigint, v bigint")
-    expected = sorted(tuple(r) for r in fact.join(dim, fact.k == dim.dk, "left").select("id", "k", "v").collect())
-    for limit in (0, 10_000):
-        got = lookup_join(fact, dim, "k", "dk", hot_share=0.01, max_broadcast_rows=limit)
+    expected = sorted((i, k, None if k is None or k >= 90 else k * 10) for i, k in fact_rows)
+    for hint in ("merge", "broadcast"):
+        got = lookup_join(fact, dim.hint(hint), "k", "dk")
         assert got.columns == ["id", "k", "v"]
         assert sorted(tuple(r) for r in got.collect()) == expected

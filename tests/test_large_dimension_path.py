@@ -1,20 +1,17 @@
-"""Queries that look up askers, aliases or questions stay exact on the large-dimension path.
+"""Queries that look up askers, aliases or questions stay exact without broadcasts.
 
-With no broadcast allowed, the lookup join splits NULL keys, hot keys and the rest,
-and every join falls back to a shuffle join, as on tables too large to broadcast.
+Every join is then a shuffle join, as on tables too large to broadcast.
 """
 
 from __future__ import annotations
 
 import pytest
 
-from forumlens.operators import joins
 from forumlens.plans import cohort_jobs, feature_jobs, feed_jobs, tag_jobs
 from forumlens.plans.sql import oracle_queries
 from tests.compare import assert_same_rows, duckdb_rows
 
 JOBS = {
-    "question_features": feature_jobs.run_question_features,
     "questions_with_owner": cohort_jobs.run_questions_with_owner,
     "owner_integrity_by_year": feed_jobs.run_owner_integrity_by_year,
     "asker_retention_by_cohort": feed_jobs.run_asker_retention_by_cohort,
@@ -24,8 +21,7 @@ JOBS = {
 
 
 @pytest.fixture()
-def no_broadcast(spark, monkeypatch):
-    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+def no_broadcast(spark):
     before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     yield
@@ -33,14 +29,14 @@ def no_broadcast(spark, monkeypatch):
 
 
 @pytest.mark.parametrize("name", sorted(JOBS))
-def test_split_path_matches_sql(spark, odd, no_broadcast, name):
+def test_shuffle_joins_match_sql(spark, odd, no_broadcast, name):
     df = JOBS[name](spark, odd)
     cols, rows = duckdb_rows(odd, oracle_queries()[name])
     assert_same_rows(df.columns, [tuple(r) for r in df.collect()], cols, rows)
 
 
-@pytest.mark.parametrize("run", [feature_jobs.run_feature_breakdowns_by_year, feed_jobs.run_feature_breakdowns_current])
-def test_split_path_gives_the_same_breakdowns(spark, odd, request, run):
+@pytest.mark.parametrize("run", [feature_jobs.run_question_features, feature_jobs.run_feature_breakdowns_by_year, feed_jobs.run_feature_breakdowns_current])
+def test_shuffle_joins_give_the_same_rows(spark, odd, request, run):
     expected = run(spark, odd).collect()
     request.getfixturevalue("no_broadcast")
     assert sorted(run(spark, odd).collect(), key=str) == sorted(expected, key=str) != []

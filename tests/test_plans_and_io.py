@@ -90,11 +90,36 @@ def test_feature_text_never_reaches_a_shuffle(spark, sf001, capsys):
     assert all("body#" not in line and "title#" not in line for line in inputs)
 
 
-def test_skew_split_plan_broadcasts_only_bounded_sides(spark, capsys):
+def test_lookup_join_has_one_plan_and_runs_nothing_early(spark, capsys):
     from forumlens.operators.joins import lookup_join
 
-    fact = spark.range(1000).select(F.col("id"), (F.col("id") % 7).alias("k"))
-    dim = spark.range(7).select(F.col("id").alias("dk"), (F.col("id") * 2).alias("v"))
-    text = plan_text(lookup_join(fact, dim, "k", "dk", max_broadcast_rows=0), capsys)
-    assert "BroadcastNestedLoopJoin" in text or "BroadcastHashJoin" in text
-    assert "SortMergeJoin" in text or "ShuffledHashJoin" in text or "BroadcastHashJoin" in text
+    def shape(rows):
+        """Join and scan nodes of the plan over tables of ``rows`` rows."""
+        fact = spark.range(rows).select(F.col("id"), (F.col("id") % 7).alias("k"))
+        dim = spark.range(rows).select(F.col("id").alias("dk"), F.raise_error(F.lit("read too early")).cast("long").alias("v"))
+        text = plan_text(lookup_join(fact, dim.hint("merge"), "k", "dk"), capsys)
+        return [line.split("(")[0].strip(" +-*:") for line in text.split("\n\n")[0].splitlines()]
+
+    assert shape(10) == shape(10**9)
+
+
+def test_a_file_without_a_column_fails_the_load(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="forumlens-schema-"), "users.parquet")
+    users = spark.createDataFrame([(i, "x", 1, None, None, None, 0, 0) for i in range(4)], schemas.USERS)
+    users.repartition(2).write.parquet(path)
+    assert read_table(spark, path, schemas.USERS).count() == 4
+    users.drop("reputation").coalesce(1).write.mode("append").parquet(path)
+    with pytest.raises(SchemaMismatch, match="missing column reputation"):
+        read_table(spark, path, schemas.USERS)
+
+
+def test_reports_read_the_stored_features(spark, odd, capsys, monkeypatch):
+    """After the feature table is stored, neither report reads the questions."""
+    from forumlens.plans import feature_jobs
+
+    plans = []
+    monkeypatch.setattr(feature_jobs, "publish_report", lambda t, job, report, *rest: plans.append(plan_text(report, capsys)) or report)
+    assert feature_jobs.run_feature_reports(spark, odd).count() > 40
+    assert len(plans) == 2
+    for text in plans:
+        assert "question_features" in text and "questions.parquet" not in text

@@ -81,7 +81,7 @@ def run_page_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Archive all pages as WARC files and read the archives back, one row per page."""
     folder = f"{work_dir(spark)}/forumlens/warc/{uuid.uuid4().hex}"
     warc.write_archives(read_text_table(spark, tables_dir, "pages"), folder)
-    page_of = lambda column: F.regexp_extract(column, warc.RECORD_ID + "([0-9-]+)", 1).cast("long")
+    page_of = lambda column: F.regexp_extract(column, warc.RECORD_ID + "([0-9-]+)", 1).try_cast("long")
     responses = warc.read_archives(spark, folder).where("record_type = 'response'").select(
         page_of("record_id").alias("page_id"),
         F.octet_length("payload").cast("long").alias("payload_bytes"),

@@ -1,7 +1,8 @@
 """WARC archives of web pages: written by Spark, read back as a Spark data source.
 
-Pages become records of plain (uncompressed) WARC 1.1 files, so that a reader can pass over
-a payload by its length.  A page whose payload was already archived becomes a short revisit
+Pages become records of compressed WARC 1.1 files.  A record's header and payload are
+compressed apart, and the header holds the payload's compressed length, so that a reader can
+pass over it.  Unpacked as a whole, a file is a plain WARC file.  A page whose payload was already archived becomes a short revisit
 record that names the record with the payload.
 
 The data source plans one partition per file.  It parses a record's header first, applies
@@ -10,10 +11,17 @@ the pushed-down conditions on it, and reads only payloads of wanted records.
 
 from __future__ import annotations
 
+import gzip
+import hashlib
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from datetime import UTC, datetime
+from itertools import chain, count, islice
 
+import pyarrow as pa
 from pyarrow import fs
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, EqualTo, Filter, In, InputPartition
@@ -24,6 +32,8 @@ HTTP_HEADER = f"HTTP/1.1 200 OK{LINE}Content-Type: text/html; charset=utf-8{LINE
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 RECORD_ID = "urn:page:"
 HEADER_READ = 1 << 16
+GZIP_LEVEL = 6
+GZIP = 16 + zlib.MAX_WBITS  # zlib's number for the gzip format
 
 #: Columns of the data source and the header field each comes from.
 FIELDS = {
@@ -33,8 +43,24 @@ FIELDS = {
 SCHEMA = ", ".join([*(f"{name} string" for name in FIELDS), "payload binary"])
 
 
+def _packed_pages(pages: DataFrame) -> DataFrame:
+    """``pages`` with their payload compressed, its digest and its length in bytes."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            payloads = [(html or "").encode() for html in batch["html"].to_pylist()]
+            columns = [
+                batch["page_id"], batch["url"],
+                pa.array([hashlib.sha1(p).hexdigest() for p in payloads], pa.string()), pa.array(map(len, payloads), pa.int64()),
+                pa.array([gzip.compress(p + RECORD_END.encode(), GZIP_LEVEL, mtime=0) for p in payloads], pa.binary()),
+            ]
+            yield pa.RecordBatch.from_arrays(columns, ["page_id", "url", "digest", "bytes", "body"])
+
+    return pages.select(F.col("page_id").cast("long").alias("page_id"), "url", "html").mapInArrow(pack, "page_id long, url string, digest string, bytes long, body binary")
+
+
 def archive_records(pages: DataFrame, least_shared_bytes: int = 1000) -> DataFrame:
-    """``pages`` (page_id, url, html) as one text column of WARC records without their end.
+    """``pages`` (page_id, url, html) as WARC records: header, and compressed payload or null.
 
     Of pages with equal payloads of at least ``least_shared_bytes`` bytes, the one with the
     largest id keeps the payload and the others revisit it.  A null html is an empty payload.
@@ -48,33 +74,53 @@ def archive_records(pages: DataFrame, least_shared_bytes: int = 1000) -> DataFra
         shared.join(kept.where("pages > 1"), "digest").where(F.col("page_id") != F.col("original"))
         .select(F.col("page_id").alias("again_id"), F.col("digest").alias("again_digest"), "original").distinct()
     )
-    joined = pages.select("page_id", "url", "html", F.sha1(payload.cast("binary")).alias("_digest")).join(
-        again, (F.col("page_id") == F.col("again_id")) & (F.col("_digest") == F.col("again_digest")), "left"
-    )
+    packed = _packed_pages(pages)
+    joined = packed.join(again, (F.col("page_id") == F.col("again_id")) & (F.col("digest") == F.col("again_digest")), "left")
     revisit = F.col("original").isNotNull()
     field = lambda name, *value: F.concat(F.lit(name + ": "), *value, F.lit(LINE))
-    body = F.when(revisit, F.lit("")).otherwise(F.concat(F.lit(HTTP_HEADER), payload))
-    record = F.concat(
+    written = F.to_timestamp_ntz(F.lit(datetime.now(UTC).strftime("%Y-%m-%d %H:%M:%S")))
+    block = F.when(revisit, F.lit(0)).otherwise(F.lit(len(HTTP_HEADER)) + F.col("bytes"))
+    header = F.concat(
         F.lit("WARC/1.1" + LINE),
         field("WARC-Type", F.when(revisit, F.lit("revisit")).otherwise(F.lit("response"))),
         field("WARC-Record-ID", F.lit(f"<{RECORD_ID}"), F.coalesce(F.col("page_id").cast("string"), F.lit("")), F.lit(">")),
-        field("WARC-Date", F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'")),
+        field("WARC-Date", F.date_format(written, "yyyy-MM-dd'T'HH:mm:ss'Z'")),
         field("WARC-Target-URI", F.regexp_replace(F.coalesce("url", F.lit("")), r"\s", "%20")),
-        field("WARC-Payload-Digest", F.lit("sha1:"), F.col("_digest")),
-        field("X-Payload-Length", F.octet_length(payload).cast("string")),
+        field("WARC-Payload-Digest", F.lit("sha1:"), F.col("digest")),
+        field("X-Payload-Length", F.col("bytes").cast("string")),
+        field("X-Compressed-Length", F.when(revisit, F.lit(0)).otherwise(F.octet_length("body")).cast("string")),
         F.when(revisit, F.concat(field("WARC-Profile", F.lit(REVISIT_PROFILE)), field("WARC-Refers-To", F.lit(f"<{RECORD_ID}"), F.col("original").cast("string"), F.lit(">")))).otherwise(F.lit("")),
         field("Content-Type", F.lit("application/http;msgtype=response")),
-        field("Content-Length", F.octet_length(body).cast("string")),
+        field("Content-Length", block.cast("string")),
         F.lit(LINE),
-        body,
     )
-    return joined.select(record.alias("value"))
+    return joined.select(header.alias("header"), F.when(~revisit, F.col("body")).alias("body"))
 
 
 def write_archives(pages: DataFrame, folder: str, least_shared_bytes: int = 1000, records_per_file: int = 20_000) -> None:
     """Write ``pages`` as WARC files into the new folder ``folder``."""
-    records = archive_records(pages, least_shared_bytes)
-    records.write.option("lineSep", RECORD_END).option("maxRecordsPerFile", records_per_file).text(folder)
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, path = file_system(folder)
+        system.create_dir(path, recursive=True)
+        task, attempt = TaskContext.get().partitionId(), TaskContext.get().taskAttemptId()
+        rows = ((header, body) for batch in batches for header, body in zip(batch["header"].to_pylist(), batch["body"].to_pylist()))
+        for number in count():
+            few = list(islice(rows, 1))
+            if not few:
+                break
+            name, records = f"{path}/part-{task:05d}-{number:05d}.warc.gz", 0
+            with system.open_output_stream(f"{path}/_{task}-{number}.{attempt}", compression=None) as out:
+                for header, body in chain(few, islice(rows, records_per_file - 1)):
+                    out.write(gzip.compress((header + (RECORD_END if body is None else HTTP_HEADER)).encode(), GZIP_LEVEL, mtime=0))
+                    out.write(body or b"")
+                    records += 1
+            system.move(f"{path}/_{task}-{number}.{attempt}", name)  # a repeated task writes the same file again
+            yield pa.RecordBatch.from_pydict({"file": [name], "records": [records]})
+
+    system, path = file_system(folder)
+    system.create_dir(path, recursive=True)
+    archive_records(pages, least_shared_bytes).mapInArrow(write, "file string, records long").agg(F.sum("records")).collect()
 
 
 def read_archives(spark: SparkSession, folder: str, payloads: bool = True) -> DataFrame:
@@ -132,35 +178,41 @@ class WarcReader(DataSourceReader):
 
     def records(self, raw: object) -> Iterator[tuple]:
         """Wanted records of an open archive; other payloads are passed over, not read."""
-        at, window, start = 0, b"", 0  # ``window`` holds the bytes from ``start`` on
-        size = raw.size()
+        at, size = 0, raw.size()
+        window, start = b"", 0  # ``window`` holds the bytes from ``start`` on
         while at < size:
-            end = -1
-            while end < 0:
-                end = window.find(b"\r\n\r\n", at - start) if start <= at < start + len(window) else -1
-                if end < 0:
-                    held = window[at - start :] if start <= at < start + len(window) else b""
-                    raw.seek(at + len(held))
-                    more = raw.read(HEADER_READ)
-                    if not more:
+            unpacked, head = zlib.decompressobj(GZIP), b""
+            if not start <= at < start + len(window):
+                window, start = b"", at
+            rest = window[at - start :]
+            while not unpacked.eof:
+                if not rest:
+                    raw.seek(start + len(window))
+                    rest = raw.read(HEADER_READ)
+                    if not rest:
                         raise ValueError(f"a record header has no end at byte {at}")
-                    window, start = held + more, at
-            header = parse_header(window[at - start : end])
-            body, length = start + end + 4, int(header["content-length"])
-            at = body + length + len(RECORD_END)
+                    window, start = window[at - start :] + rest, at
+                head += unpacked.decompress(rest)
+                rest = b""
+            header = parse_header(head.partition(RECORD_END.encode())[0])
+            body = start + len(window) - len(unpacked.unused_data)
+            length = int(header["x-compressed-length"])
+            at = body + length
             row = [header.get(field) for field in FIELDS.values()]
             values = dict(zip(FIELDS, row, strict=True))
             if any(values[name] not in allowed for name, allowed in self.wanted):
                 continue
-            yield (*row, self._payload(raw, window, start, body, length) if self.payloads else None)
+            yield (*row, self._payload(raw, window[body - start :], body, length) if self.payloads else None)
 
     @staticmethod
-    def _payload(raw: object, window: bytes, start: int, body: int, length: int) -> bytes:
-        content = window[body - start : body - start + length]
-        if len(content) < length:
-            raw.seek(body + len(content))
-            content += raw.read(length - len(content))
-        return content.partition(b"\r\n\r\n")[2]
+    def _payload(raw: object, known: bytes, body: int, length: int) -> bytes:
+        """The payload packed in ``length`` bytes from ``body`` on, of which some are ``known``."""
+        if not length:
+            return b""
+        if len(known) < length:
+            raw.seek(body + len(known))
+            known += raw.read(length - len(known))
+        return zlib.decompress(known[:length], GZIP)[: -len(RECORD_END)]
 
 
 def parse_header(raw: bytes) -> dict[str, str]:

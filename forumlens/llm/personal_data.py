@@ -81,7 +81,7 @@ def base_spans(text: str) -> list[Span]:
     for stretch in _NUMERIC.finditer(text):
         a, b = stretch.span()
         for m in _IP.finditer(text, a, b):
-            if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m[0].split(".")):
+            if all(len(p) <= 3 and int(p or "0") <= 255 for p in (part.lstrip("0") for part in m[0].split("."))):
                 found.append(Span("ip", *m.span()))
         for m in _CARD.finditer(text, a, b):
             digits = m[0].replace(" ", "").replace("-", "")
@@ -262,10 +262,12 @@ def _without_overlaps(kept: list[Span], more: list[Span]) -> list[Span]:
 def fit_personal_data_model(docs: DataFrame, sample_rows: int = 500, wrong_share: float = 0.01) -> PersonalDataModel:
     """Trees fitted on made examples among words of at most ``sample_rows`` short texts of ``docs``.
 
+    The texts are those with the smallest hashes, so the trees don't depend on the files.
+
     A third of the examples is held back: each kind's threshold is the smallest above which
     at most ``wrong_share`` of them is wrong.
     """
-    texts = docs.select("text").where(F.length("text").between(1, SAMPLE_TEXT_CHARS)).limit(sample_rows).collect()
+    texts = docs.select("text").where(F.length("text").between(1, SAMPLE_TEXT_CHARS)).orderBy(F.xxhash64("text"), "text").limit(sample_rows).collect()
     words = sorted({w for r in texts for w in re.findall(r"[^\W\d_]{2,12}", r["text"])})
     x, y, kinds = made_examples(words)
     held = np.arange(len(y)) % 3 == 0

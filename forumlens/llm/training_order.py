@@ -18,6 +18,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import regex
 import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -27,6 +28,8 @@ from forumlens.llm.warc import file_system
 
 #: The split pattern that belongs to the vocabulary.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+LONG_SPACE_CHARS = 100_000
+LONG_SPACE = regex.compile(rf"\p{{White_Space}}{{{LONG_SPACE_CHARS},}}+")
 ROUNDS = 6
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 
@@ -71,7 +74,22 @@ def load_ranks(path: str | None = None) -> dict[bytes, int]:
 
 
 def _encoder(ranks: dict[bytes, int]) -> Callable[[str], list[int]]:
-    return tiktoken.Encoding("training", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+    """Encodes whole texts.
+
+    The split pattern fails on white space of about a million characters.  Long stretches of it
+    are one piece but for a last character before other signs, and are merged as such.
+    """
+    encoding = tiktoken.Encoding("training", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+
+    def encode(text: str) -> list[int]:
+        ids, done = [], 0
+        for space in LONG_SPACE.finditer(text) if len(text) >= LONG_SPACE_CHARS else ():
+            end = space.end() - (space.end() < len(text))
+            ids += encoding.encode_ordinary(text[done : space.start()]) + encoding._encode_single_piece(text[space.start() : end])
+            done = end
+        return ids + encoding.encode_ordinary(text[done:])
+
+    return encode
 
 
 def write_training_order(docs: DataFrame, folder: str, ranks: dict[bytes, int], key: int = 1, layout: Layout = Layout()) -> DataFrame:
@@ -160,11 +178,12 @@ def write_training_order(docs: DataFrame, folder: str, ranks: dict[bytes, int],
     shards = max(1, -(-total // layout.shard_slots))
     packed = texts.mapInArrow(pack, "slot long, n_tokens int, doc_ids array<long>, record binary")
     ranged = packed.repartitionById(shards, (F.col("slot") / layout.shard_slots).cast("int")).sortWithinPartitions("slot")
+    written = ranged.mapInArrow(write, "slot long, shard long, byte_offset long, n_tokens int, doc_ids array<long>")
+    written.write.parquet(f"{folder}/sequences")
     system, path = file_system(folder)
-    system.create_dir(path, recursive=True)
-    with system.open_output_stream(f"{path}/order.json") as f:
+    with system.open_output_stream(f"{path}/order.json") as f:  # the last file: with it the folder is complete
         f.write(json.dumps({"sequences": total, "key": key, "length": layout.length, "shard_slots": layout.shard_slots, "end": layout.end}).encode())
-    return ranged.mapInArrow(write, "slot long, shard long, byte_offset long, n_tokens int, doc_ids array<long>")
+    return spark.read.schema(written.schema).parquet(f"{folder}/sequences")
 
 
 def read_sequences(folder: str, start: int, count: int) -> Iterator[np.ndarray]:

@@ -264,21 +264,20 @@ class LanguageModel:
     def segments(self) -> int:
         return int(self.range_segments.sum())
 
-    def parts(self, part_segments: int = PART_SEGMENTS) -> Iterator[FilterPart]:
-        """The filter in parts of at most ``part_segments`` segments."""
+    def part(self, first: int, part_segments: int = PART_SEGMENTS) -> FilterPart:
+        """The filter from segment ``first`` on, at most ``part_segments`` segments."""
         ends = np.cumsum(self.range_segments)
         begins = ends - self.range_segments
-        for first in range(0, self.segments, part_segments):
-            bits = np.zeros((min(part_segments, self.segments - first), SEGMENT_BITS // 8), dtype=np.uint8)
-            for few in range(first, first + len(bits), FETCH_SEGMENTS):
-                last = min(few + FETCH_SEGMENTS, first + len(bits)) - 1
-                low, high = (int(r) for r in np.searchsorted(ends, [few, last], "right"))
-                place = F.struct("range", "segment")
-                from_few = place >= F.struct(F.lit(low), F.lit(few - int(begins[low])))
-                to_last = place <= F.struct(F.lit(high), F.lit(last - int(begins[high])))
-                for row in self.filter_table.where(F.col("range").between(low, high) & from_few & to_last).collect():
-                    bits[begins[row["range"]] + row["segment"] - first] = np.frombuffer(row["bits"], dtype=np.uint8)
-            yield FilterPart(first, self.range_segments, bits)
+        bits = np.zeros((min(part_segments, self.segments - first), SEGMENT_BITS // 8), dtype=np.uint8)
+        for few in range(first, first + len(bits), FETCH_SEGMENTS):
+            last = min(few + FETCH_SEGMENTS, first + len(bits)) - 1
+            low, high = (int(r) for r in np.searchsorted(ends, [few, last], "right"))
+            place = F.struct("range", "segment")
+            from_few = place >= F.struct(F.lit(low), F.lit(few - int(begins[low])))
+            to_last = place <= F.struct(F.lit(high), F.lit(last - int(begins[high])))
+            for row in self.filter_table.where(F.col("range").between(low, high) & from_few & to_last).collect():
+                bits[begins[row["range"]] + row["segment"] - first] = np.frombuffer(row["bits"], dtype=np.uint8)
+        return FilterPart(first, self.range_segments, bits)
 
 
 def fit_language_model(docs: DataFrame, text: str = "text", frequent_words: int = FREQUENT_WORDS, least_count: int = 1) -> LanguageModel:
@@ -410,12 +409,12 @@ def score_texts(docs: DataFrame, model: LanguageModel, text: str = "text", part_
 
     folder = f"{ensure_checkpoint_dir(docs.sparkSession)}/forumlens/likelihood/{uuid.uuid4().hex}"
     rows, last = docs, -(-model.segments // part_segments) - 1
-    for number, part in enumerate(model.parts(part_segments)):
-        shared = context.broadcast(part)
+    for number, first in enumerate(range(0, model.segments, part_segments)):
+        shared = context.broadcast(model.part(first, part_segments))
         rows = rows.mapInArrow(scorer(shared), scored).withColumn("_row", F.monotonically_increasing_id()) if number == last else rows.mapInArrow(marker(shared), marked)
         rows.write.parquet(f"{folder}/{number}")
         rows = docs.sparkSession.read.parquet(f"{folder}/{number}")
-        shared.unpersist()
+        shared.destroy()  # on the workers and here, before the next part is made
     rare = rows.select("_row", F.explode("_rare").alias("gram")).groupBy("_row", "gram").agg(F.count("*").alias("times"))
     found = rare.join(model.word_table, "gram").groupBy("_row").agg(F.sum("times").alias("_known"), F.sum(F.col("times") * F.log10(F.col("n") + 1)).alias("_more"))
     return rows.join(found, "_row", "left").select(

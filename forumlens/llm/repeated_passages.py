@@ -24,6 +24,7 @@ from itertools import compress
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -66,7 +67,7 @@ class _Windows(_Runs):
 
     def __init__(self, words: list[bytes], window: int):
         super().__init__(b" ".join(words))
-        width = (window + 1) // 2
+        width = max(1, 2 * window // 5)
         self.anchors = _sliding_least(self.runs(width), window - width + 1)
         self.changes = np.append(True, self.anchors[1:] != self.anchors[:-1])
 
@@ -145,6 +146,18 @@ def _texts(batch: pa.RecordBatch) -> Iterator[tuple[int | None, list[bytes]]]:
         yield doc_id, (text or "").encode().split()
 
 
+def _packed(docs: DataFrame) -> DataFrame:
+    """``docs`` with the texts as compressed bytes, which move faster than texts."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        compress_text = zstandard.ZstdCompressor(level=3).compress
+        for batch in batches:
+            texts = pa.array([compress_text((text or "").encode()) for text in batch["text"].to_pylist()], pa.binary())
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], texts], ["doc_id", "text"])
+
+    return docs.mapInArrow(pack, "doc_id long, text binary")
+
+
 def _joined(parts: list[np.ndarray], kind: type) -> np.ndarray:
     return np.concatenate([np.zeros(0, dtype=kind), *parts])
 
@@ -233,10 +246,12 @@ def remove_repeated_passages(docs: DataFrame, text: str = "text", window: int =
     first_windows = held.groupBy("doc_id").agg(F.collect_set("held").alias("held"))
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unpack = zstandard.ZstdDecompressor().decompress
         for batch in batches:
             kept, total, removed = [], [], []
             held = np.split(batch["held"].flatten().to_numpy().view(np.uint64), np.cumsum(batch["held"].value_lengths().fill_null(0))[:-1])
-            for (doc_id, words), own in zip(_texts(batch), held):
+            for doc_id, text, own in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist(), held):
+                words = unpack(text).split()
                 gone = _removed(words, window, shared_marks.value, own) if doc_id is not None else np.zeros(len(words), dtype=bool)
                 kept.append(b" ".join(compress(words, ~gone)).decode())
                 total.append(len(words))
@@ -244,4 +259,4 @@ def remove_repeated_passages(docs: DataFrame, text: str = "text", window: int =
             columns = [batch["doc_id"], pa.array(kept, pa.string()), pa.array(total, pa.int64()), pa.array(removed, pa.int64())]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "kept", "n_words", "n_removed"])
 
-    return docs.join(first_windows, "doc_id", "left").mapInArrow(keep, "doc_id long, kept string, n_words long, n_removed long")
+    return _packed(docs).join(first_windows, "doc_id", "left").mapInArrow(keep, "doc_id long, kept string, n_words long, n_removed long")

@@ -213,24 +213,30 @@ class FilterPart:
     bits: np.ndarray  # segments held x bytes
 
     def levels(self, grams: np.ndarray) -> np.ndarray:
-        """The level of each n-gram; 0 for those absent or stored in another part."""
+        """The level of each n-gram; 0 for those absent or stored in another part.
+
+        Frequent n-grams take the most probes, so each different one is looked up once.
+        """
+        grams, places = np.unique(grams, return_inverse=True)
         found = np.zeros(len(grams), dtype=np.uint8)
         counts = np.atleast_1d(self.segments)
         place = ((grams >> np.uint64(32)) * np.uint64(len(counts)) >> np.uint64(32)).astype(np.int64)
         segment = _segment_of(grams, counts[place]) + (np.cumsum(counts) - counts)[place] - self.first
         open_rows = np.flatnonzero((segment >= 0) & (segment < len(self.bits)) & (grams != 0))
         start, step = _walk(grams[open_rows])
-        base, flat = segment[open_rows] * SEGMENT_BITS, self.bits.reshape(-1)
+        at = ((start + PROBES * step) & (SEGMENT_BITS - 1)).astype(np.int32)
+        step = (step & (SEGMENT_BITS - 1)).astype(np.int32)
+        first_byte, flat = segment[open_rows] * (SEGMENT_BITS // 8), self.bits.reshape(-1)
         level = 0
         while len(open_rows):
             level += 1
-            for probe in range(level * PROBES, (level + 1) * PROBES):
-                at = ((start + probe * step) & (SEGMENT_BITS - 1)) + base
-                held = np.flatnonzero(flat[at >> 3] >> (at & 7).astype(np.uint8) & 1)
+            for _ in range(PROBES):
+                held = np.flatnonzero(flat[first_byte + (at >> 3)] >> (at & 7).astype(np.uint8) & 1)
                 if len(held) < len(at):
-                    open_rows, start, step, base = open_rows[held], start[held], step[held], base[held]
+                    open_rows, at, step, first_byte = open_rows[held], at[held], step[held], first_byte[held]
+                at = (at + step) & (SEGMENT_BITS - 1)
             found[open_rows] = level
-        return found
+        return found[places]
 
 
 @dataclass

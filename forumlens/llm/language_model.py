@@ -125,8 +125,12 @@ def count_grams(docs: DataFrame, ranges: int, text: str = "text", least_count: i
         hashes, held, size = _WordHashes(), [], 0
 
         def packed() -> pa.RecordBatch:
-            grams, n = np.unique(np.concatenate(held), return_counts=True)
+            grams = np.concatenate(held)
             held.clear()
+            grams.sort()  # in place: a task has little memory beside the filter of an earlier one
+            first = np.flatnonzero(np.concatenate([[True], grams[1:] != grams[:-1]]))
+            n = np.diff(first, append=len(grams))
+            grams = grams[first]
             cuts = np.searchsorted(grams, bounds)
             parts = [(r, g, c) for r, (g, c) in enumerate(zip(np.split(grams, cuts), np.split(n, cuts), strict=True)) if len(g)]
             return pa.RecordBatch.from_arrays([

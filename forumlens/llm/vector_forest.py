@@ -207,7 +207,10 @@ def nearest_vectors(
                     "tree": pa.array(t, pa.int32()), "leaf": pa.array(leaf, pa.int64()), "block": pa.array(b, pa.int32()),
                 })
 
-    asked = valid.where(queries).mapInArrow(visit, visit_type)
+    # Equal query vectors are searched once, under the smallest of their ids.
+    askers = valid.where(queries)
+    searched = askers.groupBy("v").agg(F.min("vec_id").alias("vec_id"))
+    asked = searched.select("vec_id", "v").mapInArrow(visit, visit_type)
     blocks = F.pmod(F.xxhash64("vec_id"), F.ceil(F.col("count") / BLOCK_ROWS)).cast("int")
     counts = spark.createDataFrame(
         [(int(t), int(leaf), int(forest.rows[t, leaf])) for t, leaf in np.argwhere(forest.rows > BLOCK_ROWS)], "tree int, leaf long, count long"
@@ -220,9 +223,9 @@ def nearest_vectors(
         here, there = _matrix(rows["v"]), _matrix(asked["q"])
         ids = rows["vec_id"].to_numpy()
         close = _directions(there) @ _directions(here).T
-        close[asked["query_id"].to_numpy()[:, None] == ids] = -np.inf
-        last = np.partition(close, -min(count, len(ids)), axis=1)[:, [-min(count, len(ids))]]
-        q, r = np.nonzero((close >= last - 1e-9) & (close > -np.inf))
+        wanted = min(count + 1, len(ids))  # one more, as a query's own row is found too
+        last = np.partition(close, -wanted, axis=1)[:, [-wanted]]
+        q, r = np.nonzero(close >= last - 1e-9)
         exact = (there[q] * here[r]).sum(axis=1) / (np.sqrt((there[q] ** 2).sum(axis=1)) * np.sqrt((here[r] ** 2).sum(axis=1)))
         return pd.DataFrame({"query_id": asked["query_id"].to_numpy()[q], "vec_id": ids[r], "score": exact})
 
@@ -230,4 +233,8 @@ def nearest_vectors(
     scored = stored.groupBy(*keys).cogroup(asked.groupBy(*keys)).applyInPandas(score, "query_id long, vec_id long, score double")
     found = scored.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= count).select("query_id", "rank", "vec_id", "score")
+    ranked = lambda rows, most: rows.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= most)
+    nearest = ranked(found, count + 1).select(F.col("query_id").alias("searched_id"), "vec_id", "score")
+    same_vector = askers.toDF("query_id", "v").join(searched.toDF("v", "searched_id"), "v").select("query_id", "searched_id")
+    others = same_vector.join(nearest, "searched_id").where("vec_id != query_id")
+    return ranked(others, count).select("query_id", "rank", "vec_id", "score")

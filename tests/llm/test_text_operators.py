@@ -130,14 +130,15 @@ def test_nearest_vectors_equal_brute_force(spark):
     rows += [(1000, None), (1001, [0.0] * 8), (1002, [float("nan")] * 8), (1003, [None] * 8), (1004, [1.0]), (None, [1.0] * 8)]
     table = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
     found = defaultdict(list)
-    for r in vector_forest.nearest_vectors(table, F.col("vec_id") % 20 == 0).orderBy("query_id", "rank").collect():
+    asked = sorted({*range(0, 300, 20), *range(20, 60)})  # all copies are queries as well
+    for r in vector_forest.nearest_vectors(table, F.col("vec_id").isin(asked)).orderBy("query_id", "rank").collect():
         found[r["query_id"]].append(r["vec_id"])
     v = vectors.astype(np.float64)
     norms = np.sqrt((v * v).sum(axis=1))
-    for q in range(0, 300, 20):
+    for q in asked:
         score = (v * v[q]).sum(axis=1) / norms / norms[q]
         assert found[q] == [i for i in sorted(range(300), key=lambda i: (-score[i], i)) if i != q][:5]
-    assert set(found) == set(range(0, 300, 20))
+    assert set(found) == set(asked)
     assert vector_forest.nearest_vectors(table.where("vec_id > 999"), F.lit(True)).count() == 0
     assert vector_forest.nearest_vectors(table.where("vec_id < 0"), F.lit(True)).count() == 0
 

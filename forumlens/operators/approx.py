@@ -24,7 +24,10 @@ QUANTILES = (0.5, 0.9, 0.99)
 def approx_distinct_askers_per_tag(
     questions: DataFrame, min_questions: int = 200, max_year: int | None = None
 ) -> DataFrame:
-    """Per latest-year token with enough questions: exact count, estimated distinct askers."""
+    """Per latest-year token with enough questions: exact count, estimated distinct askers.
+
+    Tokens are counted first, so that the many rare ones never get a sketch.
+    """
     distinct_q = (
         latest_year(questions, max_year)
         .where(F.col("tags").isNotNull())
@@ -34,11 +37,12 @@ def approx_distinct_askers_per_tag(
     per_token = distinct_q.select(
         F.explode(F.array_distinct(tag_tokens(F.col("tags")))).alias("label"), "owner_user_id"
     )
-    counts = per_token.groupBy("label").agg(
-        F.count(F.lit(1)).alias("questions"),
-        F.approx_count_distinct("owner_user_id", DISTINCT_RSD).alias("estimate"),
+    counts = per_token.groupBy("label").agg(F.count(F.lit(1)).alias("questions"))
+    frequent = counts.where(F.col("questions") >= min_questions)
+    sketched = per_token.join(frequent.select("label"), "label", "left_semi").groupBy("label").agg(
+        F.approx_count_distinct("owner_user_id", DISTINCT_RSD).alias("estimate")
     )
-    return counts.where(F.col("questions") >= min_questions).select(
+    return frequent.join(sketched, "label").select(
         "label",
         "questions",
         # The number of distinct askers cannot exceed the number of questions.

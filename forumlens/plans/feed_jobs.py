@@ -14,6 +14,7 @@ from forumlens.operators import (
     updates,
 )
 from forumlens.operators.approx import approx_view_quantiles_by_year
+from forumlens.operators.periods import latest_year
 from forumlens.plans.common import Tables, publish_report, store_table
 from forumlens.plans.tag_jobs import TAG_COLUMNS
 from forumlens.sources.question_store import QuestionStore
@@ -63,7 +64,7 @@ def run_refresh_question_store(spark: SparkSession, tables_dir: str) -> DataFram
 def run_tag_report_current(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The tag report on current counters: the feed is applied before aggregating."""
     t = Tables(spark, tables_dir)
-    narrow = t.questions.select(*TAG_COLUMNS)
+    narrow = latest_year(t.questions.select(*TAG_COLUMNS), t.max_year)
     current = updates.merge_counters(
         updates.distinct_by_id(narrow), updates.latest_updates(t.updates)
     )

@@ -6,8 +6,9 @@ later file, and late questions (old ``creation_date`` in a new file) must still
 once.  At large scale that state belongs in the RocksDB state store provider.
 
 ``tag_stats``: a streaming aggregate per (year, token) in complete mode; it is small
-(years times tokens) and is rewritten whole after each micro-batch.  The latest year
-and the volume floor are applied when the table is read, so a newer year arriving
+(years times tokens) and is written whole after each micro-batch.  Two folders take turns,
+and a batch is read once it is listed as published, so readers never meet a half-written
+table.  The latest year and the volume floor are applied when the table is read, so a newer year arriving
 later replaces the earlier one.
 
 ``daily_tag_activity``: each micro-batch adds the counts of its newly seen questions
@@ -33,6 +34,10 @@ def _distinct_questions(spark: SparkSession, source: str) -> DataFrame:
     return table_stream(spark, source, schemas.QUESTIONS).dropDuplicates(["id"])
 
 
+def _counts_folder(target: str, batch_id: int) -> str:
+    return f"{target}/year_token_counts/{batch_id % 2}"
+
+
 def stream_tag_stats(spark: SparkSession, source: str, target: str) -> None:
     """Maintain per (year, token) counts of distinct questions from ``source``."""
     questions = _distinct_questions(spark, source)
@@ -49,7 +54,9 @@ def stream_tag_stats(spark: SparkSession, source: str, target: str) -> None:
     )
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{target}/year_token_counts")
+        batch.write.mode("overwrite").parquet(_counts_folder(target, batch_id))
+        published = batch.sparkSession.range(batch_id, batch_id + 1, numPartitions=1)
+        published.toDF("batch_id").write.mode("append").parquet(f"{target}/published")
 
     query = (
         counts.writeStream.outputMode("complete")
@@ -63,7 +70,8 @@ def stream_tag_stats(spark: SparkSession, source: str, target: str) -> None:
 
 def read_stream_tag_stats(spark: SparkSession, target: str, min_questions: int = 200) -> DataFrame:
     """Tag statistics of the latest year seen so far, from the maintained counts."""
-    counts = spark.read.parquet(f"{target}/year_token_counts")
+    published = spark.read.schema("batch_id long").parquet(f"{target}/published")
+    counts = spark.read.parquet(_counts_folder(target, published.agg(F.max("batch_id")).first()[0]))
     latest = counts.agg(F.max("yr").alias("_max_year"))
     current = counts.join(F.broadcast(latest), counts["yr"] == latest["_max_year"])
     return current.where(

@@ -106,6 +106,9 @@ def test_tag_stats_restart_with_newer_year(spark, odd, scratch):
     got = question_stream.read_stream_tag_stats(spark, target, min_questions=1)
     exp = tags.tag_stats(q, min_questions=1)
     assert_same_rows(got.columns, [tuple(r) for r in got.collect()], exp.columns, [tuple(r) for r in exp.collect()])
+    # A next batch that stops halfway through its write does not disturb readers.
+    spark.range(1).write.mode("overwrite").parquet(os.path.join(target, "year_token_counts", "0"))
+    assert question_stream.read_stream_tag_stats(spark, target, min_questions=1).count() == exp.count()
 
 
 def test_daily_activity_counts_late_questions(spark, scratch):

@@ -191,6 +191,23 @@ def test_near_duplicates_equal_brute_force(docs, no_docs):
     assert simhash.near_duplicate_groups(no_docs).count() == 0
 
 
+def test_groups_do_not_pass_through_the_driver(spark, capsys):
+    docs = spark.range(300).select(F.col("id").alias("doc_id"), F.concat(F.lit("some words "), F.col("id") % 100).alias("text"))
+    found = simhash.near_duplicate_groups(docs)
+    assert found.where("doc_id IS NULL").count() == 0 and len(found.collect()) == 300
+    found.explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
+def test_linked_groups_of_stars_and_chains(spark):
+    star = [(500, i) for i in range(400, 600)]
+    chain = [(1000 + i * 37 % 101, 1000 + (i + 1) * 37 % 101) for i in range(100)]
+    links = spark.createDataFrame([*star, *chain, *chain[:5], (7, 7), (None, 3), (9, 8)], "a long, b long")
+    root = {r["node"]: r["root"] for r in simhash.linked_groups(links).collect()}
+    assert root == {i: 400 for i in range(400, 600)} | {i: 1000 for i in range(1000, 1101)} | {8: 8, 9: 8}
+
+
 @pytest.mark.parametrize("crowded", [2, 64])
 def test_close_fingerprints_keep_all_groups(spark, crowded):
     rng = np.random.default_rng(5)

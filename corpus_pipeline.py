@@ -48,12 +48,20 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of each document, and whether they decode to its exact text."""
+    """Token ids of each document, and whether they decode to its exact text.
+
+    The ids are stored before they are decoded, so that each task has one Python worker at a
+    time, which gives up the encoder's memory for a vocabulary of its own.  The texts stay
+    behind: decoded texts are compared with their SHA-256.
+    """
     vocabulary = byte_bpe.broadcast_vocabulary(spark)
-    decoded = byte_bpe.decode_ids(byte_bpe.encode_texts(docs, vocabulary), vocabulary, out="_decoded")
+    folder = f"{work_dir(spark)}/forumlens/corpus/{uuid.uuid4().hex}/encoded"
+    encoded = byte_bpe.encode_texts(docs, vocabulary)
+    encoded.select("doc_id", "lang", "source", "token_ids", F.sha2(F.coalesce("text", F.lit("")), 256).alias("_sha256")).write.parquet(folder)
+    decoded = byte_bpe.decode_ids(spark.read.parquet(folder), byte_bpe.broadcast_vocabulary(spark), out="_decoded")
     return decoded.select(
         "doc_id", "lang", "source", "token_ids", F.size("token_ids").cast("long").alias("n_tokens"),
-        (F.col("_decoded") == F.coalesce("text", F.lit(""))).alias("decodes_exactly"),
+        (F.sha2("_decoded", 256) == F.col("_sha256")).alias("decodes_exactly"),
     )
 
 

@@ -371,3 +371,11 @@ def test_stages_keep_the_columns_and_their_order(spark, docs):
     assert 5 in once and 6 not in once
     encoded = corpus_pipeline.encode_tokens(spark, table, folder)
     assert encoded.where("decodes_exactly").count() == len(TEXTS)
+
+
+def test_ids_are_stored_before_they_are_decoded(spark, docs, capsys):
+    table = docs.select("doc_id", "text", F.lit("en").alias("lang"), F.lit("s").alias("source"))
+    encoded = corpus_pipeline.encode_tokens(spark, table, "")
+    assert encoded.where("decodes_exactly").count() == len(TEXTS)
+    encoded.explain("simple")
+    assert capsys.readouterr().out.count("MapInArrow") == 1

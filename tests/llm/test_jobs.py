@@ -11,6 +11,7 @@ import re
 import zlib
 
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -93,6 +94,12 @@ def test_text_likelihood(spark, folder, texts):
         assert row["n_known"] <= row["n_tokens"] and row["score"] < 0 and row["base_score"] < 0
 
 
+def test_text_likelihood_sends_no_filter_to_all_workers(spark, folder, texts, monkeypatch):
+    """A filter that goes to all of them is met by all texts once for each of its parts."""
+    monkeypatch.setattr(SparkContext, "broadcast", lambda *_: pytest.fail("broadcast"))
+    assert jobs.run_text_likelihood(spark, folder).count() == len(texts)
+
+
 def test_page_archives(spark, folder):
     pages = spark.read.parquet(f"{folder}/pages.parquet").collect()
     want = {}

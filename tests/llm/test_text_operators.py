@@ -13,6 +13,7 @@ import tempfile
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -335,6 +336,34 @@ def test_text_likelihood_is_the_same_in_parts(docs, monkeypatch):
     assert {i: r["score"] for i, r in whole.items()} == pytest.approx({i: r["score"] for i, r in parts.items()})
 
 
+@pytest.mark.parametrize("small", [False, True])
+def test_learning_and_scoring_at_once_is_the_same(spark, docs, no_docs, monkeypatch, small):
+    if small:
+        for name, value in {"RANGE_BYTES": 3000, "BLOCK_TOKENS": 50, "SLICE_BYTES": 200}.items():
+            monkeypatch.setattr(language_model, name, value)
+    learn = F.when(F.col("doc_id") != 3, F.col("doc_id") % 4 != 1)  # null: not learnt from
+    model = language_model.fit_language_model(docs.where(learn))
+    want = by_id(language_model.score_texts(docs, model))
+    rows = language_model.learn_and_score(docs.unionByName(docs.where("doc_id = 5")), learn).collect()
+    assert len(rows) == len(TEXTS) + 1
+    for row in rows:
+        assert (row["n_tokens"], row["n_known"], row["n"], row["train_tokens"]) == (*(want[row["doc_id"]][c] for c in ("n_tokens", "n_known", "n")), model.words.tokens)
+        assert (row["base_score"], row["score"]) == pytest.approx((want[row["doc_id"]]["base_score"], want[row["doc_id"]]["score"]))
+    assert language_model.learn_and_score(no_docs, learn).count() == 0
+    assert {r["train_tokens"] for r in language_model.learn_and_score(docs, F.lit(False)).collect()} == {0}
+
+
+def test_packed_grams_unpack():
+    rng = np.random.default_rng(12)
+    words = [rng.bytes(8) for _ in range(500)]
+    texts = [" ".join(words[i].hex() for i in rng.integers(0, 500, size=300)) for _ in range(9)]
+    grams = np.unique(language_model.Grams.of(texts, language_model._WordHashes()).table)[1:]
+    counts = rng.integers(0, 1 << 40, size=len(grams)).astype(np.uint64)
+    rows = pa.Table.from_batches([language_model._packed(grams, counts, language_model._range_bounds(7))])
+    found, numbers, sizes = language_model._unpacked(rows)
+    assert (found == grams).all() and (numbers == counts).all() and len(sizes) == 7
+
+
 def test_filter_gives_back_levels():
     rng = np.random.default_rng(8)
     grams = rng.integers(4, 1 << 62, size=20_000).astype(np.uint64)
